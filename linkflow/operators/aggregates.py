@@ -122,11 +122,14 @@ def numeric_summary(df: DataFrame, col: str) -> DataFrame:
 
 
 def duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys with more than one row: rows, distinct rows, and whether all copies agree."""
-    g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-    d = df.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_rows"))
-    return (g.where("rows > 1").join(d, list(keys), "left")
-            .withColumn("same", F.col("distinct_rows") == 1))
+    """Keys with more than one row: rows, distinct rows, and whether all copies agree.
+
+    Null keys form their own group, as in ``groupBy``.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
+                              F.count_distinct(F.struct(*[_c(c) for c in rest])).alias("distinct_rows"))
+    return g.where("rows > 1").withColumn("same", F.col("distinct_rows") == 1)
 
 
 def check_balance(total: DataFrame, parts: dict[str, DataFrame]) -> DataFrame:

@@ -245,3 +245,128 @@ def counter_period_text(spark: SparkSession, root: str) -> DataFrame:
     c = Tables(spark, root).counters.select("trp_id", "valid_from", "valid_to").distinct()
     return c.select("trp_id", "valid_from", "valid_to", X.interval_text(_c("valid_from"), _c("valid_to")).alias("period"),
                     _c("valid_to").isNull().alias("running"))
+
+
+# ---- reference SQL (DuckDB dialect, views named after the input tables) -------------------
+
+HEADINGS_CTE = """heads AS (
+  SELECT DISTINCT trp_id, heading, with_metering FROM (
+    SELECT trp_id, to_heading AS heading, true AS with_metering FROM counter_directions
+    UNION ALL SELECT trp_id, from_heading, false FROM counter_directions))"""
+
+LATEST_ROW_ORDER = ("valid_from DESC, name DESC NULLS LAST, traffic_type DESC NULLS LAST, "
+                    "operational_status DESC NULLS LAST, registration_frequency DESC NULLS LAST, "
+                    "valid_to DESC NULLS LAST, county_name DESC NULLS LAST, road_reference DESC NULLS LAST, "
+                    "element_id DESC NULLS LAST, position DESC NULLS LAST")
+
+
+def _latest_cte(name: str, where: str) -> str:
+    return f"""{name} AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trp_id ORDER BY {LATEST_ROW_ORDER}) AS rn
+  FROM (SELECT DISTINCT * FROM counters {where})) WHERE rn = 1)"""
+
+
+ACTIVE = "WHERE traffic_type = 'VEHICLE' AND operational_status <> 'RETIRED'"
+REFS_CTE = "refs AS (SELECT DISTINCT * FROM linear_refs)"
+PLACED_COND = ("c.element_id = r.element_id AND ((c.position > r.start_measure AND c.position < r.end_measure) "
+               "OR (c.position < r.start_measure AND c.position > r.end_measure))")
+PAIRS_CTE = f"""{_latest_cte('lc', ACTIVE)}, {REFS_CTE},
+pairs AS (SELECT DISTINCT r.link_id, c.trp_id, c.registration_frequency FROM lc c JOIN refs r ON {PLACED_COND})"""
+
+COUNTER_HEADINGS_SQL = f"WITH {HEADINGS_CTE} SELECT * FROM heads"
+
+COUNTER_ON_LINK_SQL = f"WITH {PAIRS_CTE} SELECT * FROM pairs"
+
+COUNTERS_WITHOUT_LINK_SQL = f"""WITH {_latest_cte('lc', '')}, {REFS_CTE},
+placed AS (SELECT DISTINCT c.trp_id FROM lc c JOIN refs r ON {PLACED_COND}),
+ends AS (SELECT DISTINCT element_id, start_measure AS position FROM refs UNION SELECT element_id, end_measure FROM refs)
+SELECT c.trp_id, c.element_id, c.position,
+  CASE WHEN c.element_id IS NULL OR c.position IS NULL THEN 'no position'
+       WHEN EXISTS (SELECT 1 FROM ends e WHERE e.element_id = c.element_id AND e.position = c.position) THEN 'on boundary'
+       ELSE 'no link' END AS reason
+FROM lc c WHERE c.trp_id NOT IN (SELECT trp_id FROM placed)"""
+
+LINKS_WITH_SEVERAL_COUNTERS_SQL = f"""WITH {_latest_cte('lc', '')}, {REFS_CTE},
+p AS (SELECT DISTINCT r.link_id, c.trp_id FROM lc c JOIN refs r ON {PLACED_COND})
+SELECT link_id, count(*) AS counters, list_sort(list(trp_id)) AS trp_ids FROM p GROUP BY link_id HAVING count(*) > 1"""
+
+CURVE_CTE = """cur AS (SELECT trp_id, year, adt, curve,
+  try_cast(replace(trim(ci_upper), ',', '.') AS DOUBLE) AS upper,
+  try_cast(replace(trim(ci_lower), ',', '.') AS DOUBLE) AS lower FROM curve_aadt)"""
+
+CURVE_AADT_READ_SQL = f"WITH {CURVE_CTE} SELECT trp_id, year, adt, upper, lower, (upper - lower) / 4 AS se, curve FROM cur"
+
+_USABLE = "(SELECT DISTINCT * FROM counter_aadt) WHERE adt > 25 AND (coverage_pct > 50 OR coverage_pct IS NULL)"
+_CURVES = f"""{CURVE_CTE}, cv AS (SELECT DISTINCT trp_id, year, CAST(floor(adt / 2) AS BIGINT) AS cadt,
+  (upper - lower) / 4 AS cse, curve FROM (SELECT DISTINCT * FROM cur) WHERE year < 2022 AND adt IS NOT NULL)"""
+
+_CURVES_ALL = _CURVES.replace("SELECT DISTINCT trp_id, year, CAST", "SELECT trp_id, year, CAST")
+
+PREFER_FACTOR_CURVE_SQL = f"""WITH {_CURVES_ALL},
+base AS (SELECT trp_id, heading, year, adt, se_mean FROM {_USABLE})
+SELECT b.trp_id, b.heading, b.year, c.cadt AS adt, c.cse AS se, 'curve' AS source, c.curve
+FROM base b JOIN cv c USING (trp_id, year)
+UNION ALL
+SELECT trp_id, heading, year, CAST(adt AS BIGINT), se_mean, 'direct', CAST(NULL AS VARCHAR) FROM base b
+WHERE NOT EXISTS (SELECT 1 FROM cv c WHERE c.trp_id = b.trp_id AND c.year = b.year)"""
+
+COUNTED_AADT_PER_DIRECTED_LINK_SQL = f"""WITH {PAIRS_CTE}, {HEADINGS_CTE}, {_CURVES_ALL},
+b2 AS (SELECT b.trp_id, b.heading, h.with_metering, b.year, b.adt, b.se_mean
+       FROM (SELECT trp_id, heading, year, adt, se_mean FROM {_USABLE}) b JOIN heads h USING (trp_id, heading)),
+counts AS (
+  SELECT b.trp_id, b.with_metering, b.year, c.cadt AS aadt, c.cse AS aadt_se FROM b2 b JOIN cv c USING (trp_id, year)
+  UNION ALL
+  SELECT trp_id, with_metering, year, CAST(adt AS BIGINT), se_mean FROM b2 b
+  WHERE NOT EXISTS (SELECT 1 FROM cv c WHERE c.trp_id = b.trp_id AND c.year = b.year))
+SELECT p.link_id, c.with_metering, c.year, c.trp_id, c.aadt, c.aadt_se,
+  CASE p.registration_frequency WHEN 'CONTINUOUS' THEN 'K' WHEN 'PERIODIC' THEN 'P' END AS type
+FROM counts c JOIN pairs p USING (trp_id)"""
+
+COUNTS_DIR_CTE = f"""{HEADINGS_CTE},
+cd AS (SELECT a.trp_id, h.with_metering, a.year, a.adt, a.se_mean
+       FROM (SELECT DISTINCT * FROM counter_aadt) a JOIN heads h USING (trp_id, heading))"""
+
+LATEST_AADT_PER_COUNTER_SQL = f"""WITH {COUNTS_DIR_CTE}
+SELECT trp_id, with_metering, year, nullif(adt, 0) AS adt, se_mean FROM cd
+WHERE year = (SELECT max(year) FROM cd c2 WHERE c2.trp_id = cd.trp_id)"""
+
+DIRECTED_LINKS_LATEST_COUNT_SQL = f"""WITH links AS (SELECT DISTINCT * FROM road_links),
+directed AS (SELECT link_id, true AS with_metering FROM links WHERE direction IN (1, 3)
+             UNION ALL SELECT link_id, false FROM links WHERE direction IN (2, 3)),
+{PAIRS_CTE}, {COUNTS_DIR_CTE},
+latest AS (SELECT * FROM cd WHERE year = (SELECT max(year) FROM cd c2
+           WHERE c2.trp_id = cd.trp_id AND c2.with_metering = cd.with_metering))
+SELECT d.link_id, d.with_metering, p.trp_id, l.year, nullif(l.adt, 0) AS adt, l.se_mean
+FROM directed d JOIN pairs p USING (link_id) JOIN latest l ON l.trp_id = p.trp_id AND l.with_metering = d.with_metering"""
+
+COUNTS_FOR_COUNTERS_SQL = """SELECT * FROM (SELECT DISTINCT * FROM counter_aadt)
+WHERE trp_id IN (SELECT trp_id FROM counters WHERE traffic_type = 'VEHICLE' AND registration_frequency = 'CONTINUOUS'
+                 AND trp_id IS NOT NULL)"""
+
+DUPLICATE_COUNTS_SQL = """WITH g AS (SELECT trp_id, heading, year, count(*) AS rows FROM counter_aadt GROUP BY ALL HAVING count(*) > 1),
+d AS (SELECT trp_id, heading, year, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM counter_aadt) GROUP BY ALL)
+SELECT g.trp_id, g.heading, g.year, g.rows, d.distinct_rows, d.distinct_rows = 1 AS same
+FROM g JOIN d ON g.trp_id IS NOT DISTINCT FROM d.trp_id AND g.heading IS NOT DISTINCT FROM d.heading
+  AND g.year IS NOT DISTINCT FROM d.year"""
+
+AADT_HEADING_SNAPSHOT_SQL = f"""WITH {COUNTS_DIR_CTE}
+SELECT * FROM cd WHERE trp_id IN (SELECT trp_id FROM counters WHERE traffic_type = 'VEHICLE')"""
+
+AADT_NUMERIC_SUMMARY_SQL = """SELECT CAST(min(adt) AS DOUBLE) AS min, quantile_cont(adt, 0.25) AS q1,
+  quantile_cont(adt, 0.5) AS median, avg(adt) AS mean, quantile_cont(adt, 0.75) AS q3,
+  CAST(max(adt) AS DOUBLE) AS max, count(*) FILTER (WHERE adt IS NULL) AS nulls FROM counter_aadt"""
+
+COUNTER_COMMISSIONS_SQL = """WITH c AS (SELECT DISTINCT * FROM counters WHERE traffic_type = 'VEHICLE' AND operational_status <> 'RETIRED'),
+last AS (SELECT trp_id, max(valid_from) AS vf FROM c GROUP BY trp_id),
+named AS (SELECT c.trp_id, min({'name': c.name, 'f': c.registration_frequency}) AS n
+          FROM c JOIN last l ON c.trp_id = l.trp_id AND c.valid_from = l.vf GROUP BY c.trp_id),
+per AS (SELECT trp_id, list({'valid_from': valid_from, 'valid_to': valid_to} ORDER BY valid_from, valid_to NULLS LAST) AS periods
+        FROM (SELECT DISTINCT trp_id, valid_from, valid_to FROM c) GROUP BY trp_id),
+heads AS (SELECT trp_id, min({'t': to_heading, 'f': from_heading}) AS h FROM (SELECT DISTINCT * FROM counter_directions) GROUP BY trp_id)
+SELECT n.trp_id, n.n.name AS name, n.n.f AS registration_frequency, p.periods,
+       CAST(len(p.periods) AS INTEGER) AS commissions, h.h.f AS from_heading, h.h.t AS to_heading
+FROM named n JOIN per p USING (trp_id) LEFT JOIN heads h USING (trp_id)"""
+
+COUNTER_PERIOD_TEXT_SQL = """SELECT trp_id, valid_from, valid_to,
+  strftime(valid_from, '%Y-%m-%d %H:%M:%S') || '--' || coalesce(strftime(valid_to, '%Y-%m-%d %H:%M:%S'), 'NA') AS period,
+  valid_to IS NULL AS running
+FROM (SELECT DISTINCT trp_id, valid_from, valid_to FROM counters)"""

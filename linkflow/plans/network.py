@@ -277,3 +277,100 @@ def reproject_links(spark: SparkSession, root: str) -> DataFrame:
     ll = G.utm_to_lonlat(F.col("p.x"), F.col("p.y"))
     return pts.select("link_id", _c("part").cast("int"), _c("seq").cast("int"),
                       ll["lon"].alias("lon"), ll["lat"].alias("lat"))
+
+
+# ---- reference SQL (DuckDB dialect, views named after the input tables) -------------------
+# Each constant states a query's result independently of the Spark code; tests compare them.
+
+DISTINCT_LINKS_CTE = "links AS (SELECT DISTINCT * FROM road_links)"
+
+DIRECTED_LINKS_CTE = DISTINCT_LINKS_CTE + """,
+directed AS (
+  SELECT link_id, true AS with_metering, start_node AS from_node, end_node AS to_node,
+         roadref_start AS roadref_from, roadref_end AS roadref_to, direction
+  FROM links WHERE direction IN (1, 3)
+  UNION ALL
+  SELECT link_id, false, end_node, start_node, roadref_end, roadref_start, direction
+  FROM links WHERE direction IN (2, 3))"""
+
+DIRECTED_LINKS_SQL = f"WITH {DIRECTED_LINKS_CTE} SELECT * FROM directed"
+
+DIRECTION_FREQUENCIES_SQL = f"""WITH {DISTINCT_LINKS_CTE}
+SELECT direction, count(*) AS links,
+       CAST(sum(CASE WHEN direction IN (1, 2) THEN 1 WHEN direction = 3 THEN 2 ELSE 0 END) AS BIGINT) AS directed
+FROM links GROUP BY direction"""
+
+DIRECTED_LINK_NUMBERING_SQL = f"""WITH {DIRECTED_LINKS_CTE}
+SELECT link_id, with_metering,
+       CAST(row_number() OVER (ORDER BY link_id COLLATE "C", with_metering DESC) AS VARCHAR) AS link_no
+FROM directed"""
+
+NODE_INDEX_RESET_SQL = f"""WITH {DISTINCT_LINKS_CTE},
+used AS (SELECT start_node AS n FROM links WHERE start_node IS NOT NULL
+         UNION SELECT end_node FROM links WHERE end_node IS NOT NULL),
+idx AS (SELECT n, row_number() OVER (ORDER BY n) AS i FROM used)
+SELECT l.link_id, CAST(a.i AS BIGINT) AS from_index, CAST(b.i AS BIGINT) AS to_index
+FROM links l LEFT JOIN idx a ON l.start_node = a.n LEFT JOIN idx b ON l.end_node = b.n"""
+
+LINK_NODES_SUBSET_SQL = f"""WITH {DISTINCT_LINKS_CTE},
+kept AS (SELECT * FROM links WHERE link_id NOT IN (SELECT link_id FROM removed_links WHERE link_id IS NOT NULL)),
+ends AS (SELECT DISTINCT link_id, start_node AS node_id FROM kept UNION SELECT link_id, end_node FROM kept),
+used AS (SELECT node_id, count(*) AS links FROM ends WHERE node_id IS NOT NULL GROUP BY node_id),
+nodes AS (SELECT DISTINCT node_id, geometry FROM road_nodes)
+SELECT u.node_id, n.geometry.x AS x, n.geometry.y AS y, n.geometry.z AS z, u.links
+FROM used u LEFT JOIN nodes n USING (node_id)"""
+
+DUPLICATE_LINK_IDS_SQL = """WITH g AS (SELECT link_id, count(*) AS rows FROM road_links GROUP BY link_id HAVING count(*) > 1),
+d AS (SELECT link_id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM road_links) GROUP BY link_id)
+SELECT g.link_id, g.rows, d.distinct_rows, d.distinct_rows = 1 AS same FROM g JOIN d USING (link_id)"""
+
+REMOVAL_LIST_APPLY_SQL = f"""WITH {DISTINCT_LINKS_CTE},
+lst AS (SELECT link_id, min(reason) AS reason FROM removed_links WHERE link_id IS NOT NULL GROUP BY link_id)
+SELECT l.link_id, lst.reason IS NOT NULL AS removed, lst.reason, false AS unmatched
+FROM links l LEFT JOIN lst USING (link_id)
+UNION ALL
+SELECT link_id, CAST(NULL AS BOOLEAN), reason, true FROM lst WHERE link_id NOT IN (SELECT link_id FROM links)"""
+
+DANGLING_LINK_ENDPOINTS_SQL = f"""WITH {DISTINCT_LINKS_CTE},
+x AS (SELECT link_id, start_node, end_node,
+        start_node IS NULL OR start_node NOT IN (SELECT node_id FROM road_nodes WHERE node_id IS NOT NULL) AS missing_start,
+        end_node IS NULL OR end_node NOT IN (SELECT node_id FROM road_nodes WHERE node_id IS NOT NULL) AS missing_end
+      FROM links)
+SELECT * FROM x WHERE missing_start OR missing_end"""
+
+ROAD_NUMBER_EXTRACT_SQL = f"""WITH {DISTINCT_LINKS_CTE},
+n AS (SELECT link_id, nullif(regexp_extract(roadref_start, '\\p{{Lu}}V\\p{{Nd}}*'), '') AS number_start,
+             nullif(regexp_extract(roadref_end, '\\p{{Lu}}V\\p{{Nd}}*'), '') AS number_end FROM links)
+SELECT link_id, number_start, regexp_replace(number_start, '^([^V]*)V', '\\1') AS short_start,
+       number_end, regexp_replace(number_end, '^([^V]*)V', '\\1') AS short_end,
+       number_start IS DISTINCT FROM number_end AS changes
+FROM n"""
+
+PLANAR_LENGTH_EXPR = """list_sum(list_transform(geometry, lambda part: coalesce(list_sum(list_transform(
+    range(1, len(part)), lambda i: sqrt((part[i + 1].x - part[i].x) ** 2 + (part[i + 1].y - part[i].y) ** 2))), 0.0)))"""
+
+LINK_PLANAR_LENGTH_SQL = f"""WITH {DISTINCT_LINKS_CTE}
+SELECT link_id, {PLANAR_LENGTH_EXPR} AS planar_m, length_m AS stated_m,
+       {PLANAR_LENGTH_EXPR} / nullif(length_m, 0) AS ratio
+FROM links"""
+
+LINK_TRAVEL_COSTS_SQL = f"""WITH {DIRECTED_LINKS_CTE},
+d AS (SELECT d.link_id, d.with_metering, l.max_speed, l.min_lanes, l.road_class, l.road_category,
+             {PLANAR_LENGTH_EXPR.replace('geometry', 'l.geometry')} / 1000.0 AS length_km
+      FROM directed d JOIN links l USING (link_id)),
+m AS (SELECT *, length_km / (CASE WHEN coalesce(max_speed, 0) = 0 THEN 5 ELSE max_speed END) * 60 AS minutes_5,
+             length_km / (CASE WHEN coalesce(max_speed, 0) = 0 THEN 10 ELSE max_speed END) * 60 AS minutes_10,
+             length_km / (CASE WHEN coalesce(max_speed, 0) = 0 THEN 15 ELSE max_speed END) * 60 AS minutes_15,
+             CASE WHEN road_class BETWEEN 6 AND 9 THEN 5 ELSE road_class END AS rc FROM d)
+SELECT link_id, with_metering, length_km, minutes_5, minutes_10, minutes_15,
+       length_km / max(length_km) OVER () AS length_norm, minutes_10 / max(minutes_10) OVER () AS time_norm,
+       CASE WHEN min_lanes > 6 THEN 6 ELSE min_lanes END AS lanes,
+       CAST(CASE WHEN road_category IN ('E', 'R') AND rc >= 4 THEN 3 ELSE rc END AS INTEGER) AS road_class
+FROM m"""
+
+EXPLODE_LINE_PARTS_SQL = f"""WITH {DISTINCT_LINKS_CTE},
+p AS (SELECT link_id, unnest(range(0, len(geometry))) AS part, geometry FROM links WHERE len(geometry) > 0)
+SELECT link_id, CAST(part AS INTEGER) AS part, CAST(len(geometry[part + 1]) AS INTEGER) AS points,
+       geometry[part + 1][1].x AS x_start, geometry[part + 1][1].y AS y_start,
+       geometry[part + 1][-1].x AS x_end, geometry[part + 1][-1].y AS y_end
+FROM p"""
