@@ -56,21 +56,22 @@ class Scratch:
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
         self.base = f"{checkpoint_root(spark)}/linkflow-{label}-{uuid.uuid4().hex[:12]}"
-        self._made: list[str] = []
+        self._made: dict[str, list[str]] = {}
         self._n = 0
 
-    def write(self, df: DataFrame, name: str | None = None) -> DataFrame:
+    def write(self, df: DataFrame, name: str = "step") -> DataFrame:
         """Materialise ``df`` as Parquet in this run's folder and return the re-read table."""
         self._n += 1
-        path = f"{self.base}/{name or 'step'}-{self._n:05d}"
+        path = f"{self.base}/{name}-{self._n:05d}"
         df.write.mode("errorifexists").parquet(path)
-        self._made.append(path)
+        self._made.setdefault(name, []).append(path)
         return self.spark.read.parquet(path)
 
-    def drop_older(self, keep: int = 2) -> None:
-        """Delete all but the newest ``keep`` folders this object wrote."""
-        while len(self._made) > keep:
-            self._delete(self._made.pop(0))
+    def drop_older(self, name: str, keep: int = 2) -> None:
+        """Delete all but the newest ``keep`` versions of the state called ``name``."""
+        made = self._made.get(name, [])
+        while len(made) > keep:
+            self._delete(made.pop(0))
 
     def _delete(self, path: str) -> None:
         jvm = self.spark.sparkContext._jvm
