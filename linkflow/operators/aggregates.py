@@ -64,18 +64,20 @@ def freq(df: DataFrame, col: str, reverse: bool = False, name: str = "n") -> Dat
 
 
 def crosstab(df: DataFrame, a: str, b: str, name: str = "rows") -> DataFrame:
-    """Two-way table of observed non-null levels of ``a`` and ``b``, zero cells included.
+    """Two-way table of the observed non-null levels of ``a`` and of ``b``, zero cells included.
 
-    Counts are a pivot on ``b`` (one row per level of ``a``), turned back into long form.
+    Levels of each column are taken on their own (a level seen only next to a null in the
+    other column still gets its row); rows with a null in either column are not counted.
+    Counts are one aggregation pivoted on the levels of ``b`` (a factor, so a short
+    list), turned back into long form.
     """
-    d = df.where(_c(a).isNotNull() & _c(b).isNotNull())
-    wide = d.groupBy(a).pivot(b).count()
-    levels = [c for c in wide.columns if c != a]
-    if not levels:
-        return d.select(a, b).withColumn(name, F.lit(0).cast("long")).limit(0)
+    b_levels = sorted(r[0] for r in df.where(_c(b).isNotNull()).select(b).distinct().collect())
+    btype = df.schema[b].dataType.simpleString()
+    if not b_levels:
+        return df.select(a, b).withColumn(name, F.lit(0).cast("long")).limit(0)
+    wide = df.where(_c(a).isNotNull()).groupBy(a).pivot(b, b_levels).count()
     stack = F.expr("stack({}, {})".format(
-        len(levels), ", ".join(f"CAST('{v}' AS STRING), `{v}`" for v in levels)))
-    btype = d.schema[b].dataType.simpleString()
+        len(b_levels), ", ".join(f"CAST('{v}' AS STRING), `{v}`" for v in b_levels)))
     return (wide.select(_c(a), stack.alias("__b", "__n"))
             .select(_c(a), _c("__b").cast(btype).alias(b), F.coalesce(_c("__n"), F.lit(0)).cast("long").alias(name)))
 
@@ -133,13 +135,19 @@ def duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def check_balance(total: DataFrame, parts: dict[str, DataFrame]) -> DataFrame:
-    """One row: total rows, rows per part, and gap = total - sum(parts), which must be 0."""
-    out = total.agg(F.count(F.lit(1)).alias("total"))
-    for name, p in parts.items():
-        out = out.crossJoin(p.agg(F.count(F.lit(1)).alias(name)))
+    """One row: total rows, rows per part, and gap = total - sum(parts), which must be 0.
+
+    All inputs are counted in one aggregation over their labelled union.
+    """
+    names = ["total", *parts]
+    tagged = total.select(F.lit("total").alias("__part"))
+    for n, p in parts.items():
+        tagged = tagged.unionByName(p.select(F.lit(n).alias("__part")))
+    out = tagged.groupBy().pivot("__part", names).count()
+    out = out.select(*[F.coalesce(_c(n), F.lit(0)).cast("long").alias(n) for n in names])
     gap = F.col("total")
-    for name in parts:
-        gap = gap - F.col(name)
+    for n in parts:
+        gap = gap - _c(n)
     return out.withColumn("gap", gap)
 
 

@@ -120,11 +120,13 @@ def reset_ids(edges: DataFrame, cols: Sequence[str] = ("start_node", "end_node")
 def sample_groups(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     """``min(n, groups)`` distinct keys chosen by a seeded hash: reproducible on any layout.
 
-    The hash rank is independent of partitioning; ties are broken by the key itself.
-    Plans as a distributed top-k (each partition keeps its best ``n``).
+    Each key is ranked by the MD5 digest of ``"<seed>:<key>"``, which every engine
+    computes the same way, so the sample can be re-derived outside Spark. The rank is
+    independent of partitioning; ties are broken by the key itself. Plans as a
+    distributed top-k (each partition keeps its best ``n``).
     """
     keys = df.select(key).where(_c(key).isNotNull()).distinct()
-    return (keys.withColumn("__h", F.xxhash64(_c(key), F.lit(seed)))
+    return (keys.withColumn("__h", F.md5(F.concat(F.lit(f"{seed}:"), _c(key).cast("string"))))
             .orderBy("__h", key).limit(n).select(key))
 
 

@@ -532,3 +532,125 @@ def surface_grid(spark: SparkSession, root: str, n: int = 30, too_far: float = 0
     masked = _c("__near").isNull()
     return out.select("log_length_km", "urban_ratio", F.when(~masked, _c("eta")).alias("eta"),
                       F.when(~masked, _c("predicted")).alias("predicted"), masked.alias("masked"))
+
+
+# ---- reference SQL (DuckDB dialect, views named after the input tables) -------------------
+
+def _pick(f: str) -> str:
+    return (f"CASE WHEN len(fields.{f}) = 1 THEN fields.{f}[1] "
+            f"WHEN len(fields.{f}) > 1 THEN fields.{f}[pos + 1] END AS {f}")
+
+
+UNNEST_CTE = f"""docs AS (SELECT DISTINCT ON (doc_id) doc_id, fields FROM link_docs),
+sized AS (SELECT doc_id, fields, greatest(1, {', '.join(f'coalesce(len(fields.{f}), -1)' for f in LIST_FIELDS)}) AS n
+          FROM docs),
+positions AS (SELECT doc_id, fields, unnest(range(n)) AS pos FROM sized),
+unnested AS (SELECT doc_id, CAST(pos AS INTEGER) AS pos, {', '.join(_pick(f) for f in LIST_FIELDS)},
+             fields.county_ids AS county_ids FROM positions)"""
+
+TIDY_CTE = f"""{UNNEST_CTE},
+tidy AS (SELECT doc_id, substr(cid, 1, 2) AS county, primary_trp AS trp_id, with_metering, road_category,
+           CAST(CASE WHEN road_category IN ('EUROPAVEG', 'RIKSVEG') AND c1 IN (4, 5, 6) THEN 3 ELSE c1 END AS INTEGER)
+             AS class_low,
+           min_lanes AS lanes_min, CAST(CASE WHEN speed_highest = 20 THEN 30 ELSE speed_highest END AS INTEGER)
+             AS speed_high,
+           urban_ratio, ln(1 + length / 1000) AS log_length_km, is_ferry
+         FROM (SELECT *, CASE WHEN road_class_lowest IN (7, 8, 9) THEN 6 ELSE road_class_lowest END AS c1,
+                      unnest(county_ids) AS cid FROM unnested)
+         WHERE road_category IN ('EUROPAVEG', 'RIKSVEG', 'FYLKESVEG'))"""
+
+COUNTS_CTE = """heads AS (
+  SELECT DISTINCT trp_id, heading, with_metering FROM (
+    SELECT trp_id, to_heading AS heading, true AS with_metering FROM counter_directions
+    UNION ALL SELECT trp_id, from_heading, false FROM counter_directions)),
+cd AS (SELECT a.trp_id, h.with_metering, a.year, a.adt, a.se_mean
+       FROM (SELECT DISTINCT * FROM counter_aadt) a JOIN heads h USING (trp_id, heading))"""
+
+HOLDOUT_CTE = f"""{COUNTS_CTE},
+hold AS (SELECT trp_id FROM (SELECT DISTINCT trp_id FROM cd WHERE trp_id IS NOT NULL)
+         ORDER BY md5('{HOLDOUT_SEED}:' || trp_id), trp_id LIMIT {HOLDOUT_N})"""
+
+TRAINING_CTE = f"""{TIDY_CTE}, {HOLDOUT_CTE},
+train AS (SELECT t.*, c.year, nullif(c.adt, 0) AS adt, c.se_mean
+          FROM tidy t LEFT JOIN (SELECT * FROM cd WHERE trp_id NOT IN (SELECT trp_id FROM hold)) c
+            ON c.trp_id = t.trp_id AND c.with_metering = t.with_metering)"""
+
+UNNEST_LINK_FIELDS_SQL = f"""WITH {UNNEST_CTE}
+SELECT doc_id, pos, length, road_class_lowest, min_lanes, urban_ratio, speed_highest, road_category, start_node,
+       end_node, with_metering, is_invalid, primary_trp, county_ids FROM unnested"""
+
+TIDY_DIRECTED_LINKS_SQL = f"""WITH {TIDY_CTE} SELECT * FROM tidy"""
+
+DIRECTED_LINK_COMBINATIONS_SQL = f"""WITH {TIDY_CTE}
+SELECT class_low, lanes_min, speed_high, count(*) AS links FROM tidy
+WHERE class_low IS NOT NULL AND lanes_min IS NOT NULL AND speed_high IS NOT NULL AND urban_ratio IS NOT NULL
+  AND log_length_km IS NOT NULL
+GROUP BY ALL"""
+
+LINKS_WITH_LATEST_AADT_SQL = f"""WITH {TIDY_CTE}, {COUNTS_CTE},
+latest AS (SELECT * FROM cd WHERE year = (SELECT max(year) FROM cd c2 WHERE c2.trp_id = cd.trp_id))
+SELECT t.doc_id, t.county, t.trp_id, t.with_metering, l.year, nullif(l.adt, 0) AS adt, l.se_mean
+FROM tidy t LEFT JOIN latest l ON l.trp_id = t.trp_id AND l.with_metering = t.with_metering"""
+
+HOLDOUT_COUNTER_SAMPLE_SQL = f"WITH {HOLDOUT_CTE} SELECT trp_id FROM hold"
+
+TEST_SET_SQL = f"""WITH {TIDY_CTE}, {HOLDOUT_CTE}
+SELECT c.trp_id, c.with_metering, c.year, nullif(c.adt, 0) AS adt, c.se_mean, t.doc_id, t.county
+FROM cd c JOIN tidy t ON t.trp_id = c.trp_id AND t.with_metering = c.with_metering
+WHERE c.trp_id IN (SELECT trp_id FROM hold) AND c.year = {TEST_YEAR}"""
+
+TRAINING_SET_SQL = f"""WITH {TRAINING_CTE}
+SELECT doc_id, county, trp_id, with_metering, year, adt, se_mean FROM train"""
+
+SPLIT_BALANCE_CHECK_SQL = f"""WITH {HOLDOUT_CTE},
+s AS (SELECT count(*) AS total, count(*) FILTER (WHERE trp_id NOT IN (SELECT trp_id FROM hold)) AS training,
+             count(*) FILTER (WHERE trp_id IN (SELECT trp_id FROM hold)) AS test FROM cd)
+SELECT total, training, test, total - training - test AS gap FROM s"""
+
+REPRESENTATIVENESS_SQL = f"""WITH {TIDY_CTE}, {COUNTS_CTE},
+counted AS (SELECT DISTINCT trp_id, with_metering FROM cd WHERE adt IS NOT NULL AND adt <> 0),
+g AS (SELECT t.class_low, t.lanes_min, t.speed_high, count(*) AS n, count(k.trp_id) AS n_with
+      FROM tidy t LEFT JOIN counted k ON k.trp_id = t.trp_id AND k.with_metering = t.with_metering
+      WHERE t.class_low IS NOT NULL AND t.lanes_min IS NOT NULL AND t.speed_high IS NOT NULL GROUP BY ALL)
+SELECT class_low, lanes_min, speed_high, n, n_with, round_even(n_with / n, 2) AS ratio,
+       round_even(n_with / (n_with + n), 2) AS ratio_as_written FROM g"""
+
+FACTOR_LEVEL_SUMMARY_SQL = f"""WITH {TRAINING_CTE},
+lv AS (SELECT DISTINCT 'class_low' AS factor, CAST(class_low AS VARCHAR) AS level FROM tidy WHERE class_low IS NOT NULL
+       UNION SELECT DISTINCT 'lanes_min', CAST(lanes_min AS VARCHAR) FROM tidy WHERE lanes_min IS NOT NULL
+       UNION SELECT DISTINCT 'speed_high', CAST(speed_high AS VARCHAR) FROM tidy WHERE speed_high IS NOT NULL
+       UNION SELECT DISTINCT 'year', CAST(year AS VARCHAR) FROM cd WHERE year IS NOT NULL),
+vals AS (SELECT 'class_low' AS factor, CAST(class_low AS VARCHAR) AS level FROM train
+         UNION ALL SELECT 'lanes_min', CAST(lanes_min AS VARCHAR) FROM train
+         UNION ALL SELECT 'speed_high', CAST(speed_high AS VARCHAR) FROM train
+         UNION ALL SELECT 'year', CAST(year AS VARCHAR) FROM train)
+SELECT lv.factor, lv.level, (SELECT count(*) FROM vals v WHERE v.factor = lv.factor AND v.level = lv.level) AS rows
+FROM lv
+UNION ALL
+SELECT factor, NULL, count(*) FILTER (WHERE level IS NULL) FROM vals GROUP BY factor"""
+
+LEVEL_CROSSTAB_SQL = f"""WITH {TRAINING_CTE},
+r AS (SELECT * FROM train WHERE adt IS NOT NULL),
+a AS (SELECT DISTINCT lanes_min FROM r WHERE lanes_min IS NOT NULL),
+b AS (SELECT DISTINCT class_low FROM r WHERE class_low IS NOT NULL)
+SELECT a.lanes_min, b.class_low,
+       (SELECT count(*) FROM r WHERE r.lanes_min = a.lanes_min AND r.class_low = b.class_low) AS rows
+FROM a, b"""
+
+_MODEL_ROWS = """(SELECT * FROM train WHERE adt > 0 AND year IS NOT NULL AND lanes_min IS NOT NULL
+  AND class_low IS NOT NULL AND speed_high IS NOT NULL AND log_length_km IS NOT NULL AND urban_ratio IS NOT NULL)"""
+
+DESIGN_MATRIX_SQL = f"""WITH {TRAINING_CTE},
+m AS {_MODEL_ROWS},
+lv AS (SELECT DISTINCT 'year' AS f, year AS v FROM m WHERE year <> {FACTORS['year']}
+       UNION SELECT DISTINCT 'lanes_min', lanes_min FROM m WHERE lanes_min <> {FACTORS['lanes_min']}
+       UNION SELECT DISTINCT 'class_low', class_low FROM m WHERE class_low <> {FACTORS['class_low']}
+       UNION SELECT DISTINCT 'speed_high', speed_high FROM m WHERE speed_high <> {FACTORS['speed_high']})
+SELECT m.doc_id, m.county, m.year, m.with_metering, lv.f || '_' || CAST(lv.v AS VARCHAR) AS term,
+       CASE WHEN (lv.f = 'year' AND m.year = lv.v) OR (lv.f = 'lanes_min' AND m.lanes_min = lv.v)
+                 OR (lv.f = 'class_low' AND m.class_low = lv.v) OR (lv.f = 'speed_high' AND m.speed_high = lv.v)
+            THEN 1.0 ELSE 0.0 END AS value
+FROM m, lv
+UNION ALL SELECT doc_id, county, year, with_metering, 'log_length_km', log_length_km FROM m
+UNION ALL SELECT doc_id, county, year, with_metering, 'urban_ratio', urban_ratio FROM m
+UNION ALL SELECT doc_id, county, year, with_metering, 'log_length_km:urban_ratio', log_length_km * urban_ratio FROM m"""
