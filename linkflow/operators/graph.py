@@ -132,7 +132,7 @@ def _persist(df: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
 
 
 def _iterate_sums(scratch: Scratch, start: DataFrame, dag: DataFrame, src_key: str, dst_key: str,
-                  value: str, max_rounds: int, hops_per_job: int = 4) -> DataFrame:
+                  value: str, max_rounds: int, hops_per_job: int = 8) -> DataFrame:
     """Sum a value over all DAG walks: start(s, node, value) pushed along dag(s, src_key -> dst_key)
     hop by hop; returns (s, node, total) where total sums every hop count.
 
@@ -215,20 +215,48 @@ def edge_betweenness(edges: DataFrame, src: str, dst: str, edge_id: Sequence[str
     return scratch.write(result, "betweenness")
 
 
+def _relax_round(dist: DataFrame, e: DataFrame, steps: int) -> DataFrame:
+    """``steps`` chained relaxations from the changed rows of ``dist`` (s, node, d, changed).
+
+    Each step relaxes the previous step's candidates over the edges and keeps the minimum
+    per (s, node); candidates not better than the round's starting distance are pruned.
+    Candidates of the last step have not been relaxed yet, so a node is marked changed
+    when its best candidate comes from the last step and beats every earlier one. The
+    steps form a linear plan; their shuffles are shared by the final union.
+    """
+    base = dist.select("s", "node", _c("d").alias("__d0"))
+    cur = dist.where(_c("changed")).select("s", "node", "d")
+    cands = []
+    step_edges = e.select(_c("u").alias("node"), _c("v").alias("__v"), _c("w").alias("__w"))
+    for k in range(steps):
+        c = (cur.join(step_edges, "node")
+             .select("s", _c("__v").alias("node"), (_c("d") + _c("__w")).alias("d"))
+             .groupBy("s", "node").agg(F.min("d").alias("d"))
+             .join(base, ["s", "node"], "left")
+             .where(_c("__d0").isNull() | (_c("d") < _c("__d0")))
+             .select("s", "node", "d"))
+        cands.append(c.withColumn("__last", F.lit(k == steps - 1)))
+        cur = c
+    allc = cands[0]
+    for c in cands[1:]:
+        allc = allc.unionByName(c)
+    best = allc.groupBy("s", "node").agg(
+        F.min("d").alias("cd"),
+        F.min(F.when(_c("__last"), _c("d"))).alias("__dl"),
+        F.min(F.when(~_c("__last"), _c("d"))).alias("__dp"))
+    return (dist.select("s", "node", "d").join(best, ["s", "node"], "full")
+            .select("s", "node", F.least(_c("d"), _c("cd")).alias("d"),
+                    (_c("__dl").isNotNull() & (_c("__dp").isNull() | (_c("__dl") < _c("__dp")))).alias("changed")))
+
+
 def _batch_scores(scratch: Scratch, e: DataFrame, sources: DataFrame, ids: list[str], tol: float,
-                  parts: int, max_rounds: int) -> DataFrame:
-    # 1. distances by frontier relaxation; each round writes (s, node, d, changed) once
+                  parts: int, max_rounds: int, steps: int = 8) -> DataFrame:
+    # 1. distances by frontier relaxation, ``steps`` relaxations chained per written round
     dist = scratch.write(sources.select("s", _c("s").alias("node"), F.lit(0.0).alias("d"),
                                         F.lit(True).alias("changed")), "dist")
     for _ in range(max_rounds):
-        front = dist.where(_c("changed"))
-        cand = (front.join(e, front["node"] == e["u"])
-                .select(front["s"], e["v"].alias("node"), (front["d"] + e["w"]).alias("cd"))
-                .groupBy("s", "node").agg(F.min("cd").alias("cd")))
-        merged = (dist.select("s", "node", "d").join(cand, ["s", "node"], "full")
-                  .select("s", "node", F.least(_c("d"), _c("cd")).alias("d"),
-                          (_c("cd").isNotNull() & (_c("d").isNull() | (_c("cd") < _c("d")))).alias("changed")))
-        dist = scratch.write(merged, "dist")
+        dist = _relax_round(dist, e, steps)
+        dist = scratch.write(dist, "dist")
         scratch.drop_older("dist", keep=1)
         if dist.where(_c("changed")).limit(1).count() == 0:
             break

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkflow.session import Scratch
+
 
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -215,6 +217,7 @@ def _pass(df: DataFrame, y: str, exprs: list[Column], beta: np.ndarray | None, f
     def part(batches):
         xtx = np.zeros((p, p))
         xtz = np.zeros(p)
+        score = np.zeros(p)
         s = np.zeros(8)
         for pdf in batches:
             if len(pdf) == 0:
@@ -245,16 +248,18 @@ def _pass(df: DataFrame, y: str, exprs: list[Column], beta: np.ndarray | None, f
             Xw = X * w[:, None]
             xtx += X.T @ Xw
             xtz += Xw.T @ z
+            score += Xw.T @ (z - eta)
             s += np.array([np.sum(w * z * z), np.sum(dev), np.sum(pear), np.sum(pw), *ll, len(yy)])
-        vals = np.concatenate([xtx.ravel(), xtz, s])
+        vals = np.concatenate([xtx.ravel(), xtz, s, score])
         yield pd.DataFrame({"k": np.arange(len(vals), dtype=np.int32), "v": vals})
 
     tot = rows.mapInPandas(part, schema).groupBy("k").agg(F.sum("v").alias("v")).collect()
-    v = np.zeros(p * p + p + 8)
+    v = np.zeros(p * p + 2 * p + 8)
     for r in tot:
         v[r["k"]] = r["v"]
-    s = v[p * p + p:]
-    return {"xtx": v[:p * p].reshape(p, p), "xtz": v[p * p:p * p + p], "ztz": s[0], "dev": s[1],
+    s = v[p * p + p:p * p + p + 8]
+    return {"xtx": v[:p * p].reshape(p, p), "xtz": v[p * p:p * p + p], "score": v[p * p + p + 8:],
+            "ztz": s[0], "dev": s[1],
             "pearson": s[2], "sumw": s[3], "sum_log_ratio": s[4], "sum_ratio": s[5], "sum_log_y": s[6],
             "n": int(round(s[7]))}
 
@@ -337,10 +342,16 @@ def _logdet_plus(s: np.ndarray, tol: float = 1e-10) -> tuple[float, int]:
 
 
 def fit(df: DataFrame, y: str, terms: list[Term], family: str = "gamma", method: str | None = "REML",
-        max_iter: int = 50, tol: float = 1e-8, weight: str | None = None) -> Fit:
+        max_iter: int = 50, tol: float | None = None, weight: str | None = None) -> Fit:
     """Fit by (penalised) IRLS. Rows with a null response or null model input are dropped;
     a Gamma response must be positive. ``method`` chooses smoothing weights ('REML', 'GCV')
-    for smooths without a fixed weight."""
+    for smooths without a fixed weight.
+
+    Iteration stops when the (penalised) deviance changes by at most ``tol`` relative;
+    the default is 1e-12 for unpenalised models (coefficients to about 1e-9) and 1e-8
+    when smoothing weights are re-selected each step."""
+    if tol is None:
+        tol = 1e-8 if any(t.penalties for t in terms) else 1e-12
     exprs = [e for t in terms for e in t.exprs]
     cols = [c for t in terms for c in t.columns]
     names = [f"__x{i}" for i in range(len(exprs))]
@@ -349,6 +360,9 @@ def fit(df: DataFrame, y: str, terms: list[Term], family: str = "gamma", method:
     data = data.na.drop(subset=[*names, "__y"])
     if family == "gamma":
         data = data.where(_c("__y") > 0)
+    # The model columns are evaluated once and written; every IRLS pass then reads plain
+    # columns instead of re-evaluating (and re-compiling) the basis expressions.
+    data = Scratch(df.sparkSession, "fit").write(data, "design")
     xexprs = [_c(n) for n in names]
     p = len(xexprs)
     # constraints and penalty blocks in raw coordinates
@@ -396,7 +410,6 @@ def fit(df: DataFrame, y: str, terms: list[Term], family: str = "gamma", method:
                 continue
             if obj_prev is not None and abs(obj - obj_prev) <= tol * (abs(obj) + 0.1):
                 converged = True
-                break
             obj_prev = obj
         halvings = 0
         prev_raw, prev_red = beta_raw, beta_red
@@ -408,10 +421,22 @@ def fit(df: DataFrame, y: str, terms: list[Term], family: str = "gamma", method:
         if method and any(t.penalties and not t.lam for t in terms):
             lam = _select_lambdas(G, r, st["ztz"], st["n"], terms, penal, red_idx, keep, lam, method)
         S = _penalty(q, terms, penal, red_idx, lam)
-        beta_red = np.full(q, np.nan)
         A = (G + S)[np.ix_(keep, keep)]
-        beta_red[keep] = np.linalg.solve(A, r[keep])
+        if prev_red is None:
+            beta_red = np.full(q, np.nan)
+            beta_red[keep] = np.linalg.solve(A, r[keep])
+        else:
+            # Newton form of the same step: only the small correction goes through the
+            # normal equations, so their conditioning does not limit the precision.
+            cur = np.nan_to_num(prev_red)
+            rhs = (Z.T @ st["score"] - S @ cur)[keep]
+            beta_red = np.full(q, np.nan)
+            beta_red[keep] = cur[keep] + np.linalg.solve(A, rhs)
         beta_raw = Z @ np.nan_to_num(beta_red)
+        if converged:
+            # one more step from the converged pass, then statistics at those coefficients
+            st = _pass(data, "__y", xexprs, beta_raw, family, "__pw" if weight else None)
+            break
         if not any(t.penalties for t in terms) and family == "gaussian":
             st = _pass(data, "__y", xexprs, beta_raw, family, "__pw" if weight else None)
             converged = True

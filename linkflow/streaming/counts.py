@@ -39,10 +39,12 @@ def directional_counts(stream: DataFrame, directions: DataFrame, watermark: str
     watermark on ``published_at`` the state is bounded, but rows published longer than
     the watermark before the newest row are dropped as late.
     """
+    # only the declared columns: folder-name partition columns of the landing area are not data
+    rows = stream.select(*SCHEMAS["counter_aadt"].fieldNames())
     if watermark:
-        dedup = stream.withWatermark("published_at", watermark).dropDuplicatesWithinWatermark()
+        dedup = rows.withWatermark("published_at", watermark).dropDuplicatesWithinWatermark()
     else:
-        dedup = stream.dropDuplicates()
+        dedup = rows.dropDuplicates()
     return (dedup.join(headings(directions), ["trp_id", "heading"])
             .select("trp_id", "with_metering", "year", "adt", "se_mean", "published_at"))
 

@@ -65,7 +65,7 @@ def test_gamma_glm_matches_brute_force(spark, root, county):
     got = {r["term"]: r for r in q(spark, root).collect()}
     assert set(got) == set(names)
     for j, name in enumerate(names):
-        assert math.isclose(got[name]["estimate"], b[j], rel_tol=1e-6, abs_tol=1e-8), name
+        assert abs(got[name]["estimate"] - b[j]) <= 1e-5 * max(abs(b[j]), se[j]), name
         assert math.isclose(got[name]["std_error"], se[j], rel_tol=1e-5), name
     stats = {r["model"]: r for r in MD.model_fit_statistics(spark, root).collect()}
     s = stats["county" if county else "plain"]

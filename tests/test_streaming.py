@@ -3,6 +3,7 @@ files, repeated rows and a restart from the checkpoint."""
 
 import os
 import tempfile
+from collections import Counter
 
 from linkflow.plans.counters import counts_by_direction
 from linkflow.sources.tables import Tables
@@ -20,7 +21,7 @@ def test_stream_matches_batch(spark, odd):
     start_ingest(spark, landing, t.counter_directions, sink, ckpt).awaitTermination(120)
     second.write.parquet(os.path.join(landing, "batch=2"))
     start_ingest(spark, landing, t.counter_directions, sink, ckpt).awaitTermination(120)
-    got = sorted(canon(r) for r in spark.read.parquet(sink).drop("published_at").collect())
-    want = sorted(canon(r) for r in counts_by_direction(aadt, t.counter_directions)
+    got = Counter(canon(r) for r in spark.read.parquet(sink).drop("published_at").collect())
+    want = Counter(canon(r) for r in counts_by_direction(aadt, t.counter_directions)
                   .select("trp_id", "with_metering", "year", "adt", "se_mean").collect())
     assert got == want
