@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from linkflow.operators.relational import match_first
 from linkflow.session import Scratch
 
+# Largest edge table (rows of u, v, w) broadcast to the shortest-path relaxation steps;
+# about 50 MB as a hash relation.
+MAX_BROADCAST_EDGES = 2_000_000
+
 
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -142,22 +146,28 @@ def _iterate_sums(scratch: Scratch, start: DataFrame, dag: DataFrame, src_key: s
     step_of = dag.select("s", _c(src_key).alias("node"), _c(dst_key).alias("__next"))
     frontier = scratch.write(start.withColumn("__hop", F.lit(0)), "walks")
     written = [frontier]
+    last = 0
     for _ in range(max_rounds):
-        last = frontier.agg(F.max("__hop")).first()[0]
         cur = frontier.where(_c("__hop") == last).drop("__hop")
-        hops = []
+        hops, cached = [], []
         for k in range(1, hops_per_job + 1):
+            # persisted: the next hop and the union below both read it
             cur = (cur.join(step_of, ["s", "node"])
                    .select("s", _c("__next").alias("node"), value)
-                   .groupBy("s", "node").agg(F.sum(value).alias(value)))
+                   .groupBy("s", "node").agg(F.sum(value).alias(value))
+                   .persist(StorageLevel.MEMORY_AND_DISK))
+            cached.append(cur)
             hops.append(cur.withColumn("__hop", F.lit(last + k)))
         step = hops[0]
         for h in hops[1:]:
             step = step.unionByName(h)
         frontier = scratch.write(step, "walks")
-        if frontier.limit(1).count() == 0:
-            break
+        for c in cached:
+            c.unpersist()
+        last += hops_per_job
         written.append(frontier)
+        if frontier.where(_c("__hop") == last).limit(1).count() == 0:
+            break
     else:
         raise RuntimeError("shortest-path DAG deeper than max_rounds")
     allw = written[0]
@@ -168,7 +178,8 @@ def _iterate_sums(scratch: Scratch, start: DataFrame, dag: DataFrame, src_key: s
 
 def edge_betweenness(edges: DataFrame, src: str, dst: str, edge_id: Sequence[str], weight: str,
                      sources: DataFrame | None = None, scale: float = 1.0, batch_pairs: int = 20_000_000,
-                     tol: float = 1e-10, max_rounds: int = 100_000) -> DataFrame:
+                     tol: float = 1e-10, max_rounds: int = 100_000,
+                     max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> DataFrame:
     """Weighted directed edge betweenness (Brandes 2001), unnormalised, as DataFrame rounds.
 
     For every ordered pair (s, t), t reachable from s, each shortest s-t path adds
@@ -183,6 +194,8 @@ def edge_betweenness(edges: DataFrame, src: str, dst: str, edge_id: Sequence[str
 
     ``sources`` (column ``node``) restricts the sources, and ``scale`` multiplies the
     result, for the sampled estimate. Edges need a positive weight; others get null.
+    Edge tables of at most ``max_broadcast_edges`` rows (counted first) are broadcast to
+    the relaxation steps; larger ones are joined by shuffles.
     """
     spark = edges.sparkSession
     scratch = Scratch(spark, "betweenness")
@@ -198,6 +211,7 @@ def edge_betweenness(edges: DataFrame, src: str, dst: str, edge_id: Sequence[str
     else:
         srcs = sources.select(_c("node").cast("long").alias("node")).join(node_ids, "node", "left_semi").distinct()
     n_nodes = node_ids.count()
+    broadcast_edges = e.count() <= max_broadcast_edges
     per_batch = max(1, batch_pairs // max(n_nodes, 1))
     srcs = scratch.write(srcs, "sources")
     n_src = srcs.count()
@@ -206,7 +220,7 @@ def edge_betweenness(edges: DataFrame, src: str, dst: str, edge_id: Sequence[str
     scores = None
     for b in range(n_batches):
         bs = srcs.where(_c("__b") == b).select(_c("node").alias("s"))
-        part = _batch_scores(scratch, e, bs, ids, tol, parts, max_rounds)
+        part = _batch_scores(scratch, e, bs, ids, tol, parts, max_rounds, broadcast_edges)
         scores = part if scores is None else scratch.write(
             scores.unionByName(part).groupBy(*ids).agg(F.sum("bc").alias("bc")), "scores")
     result = e_all.select(*ids, "w").join(scores, ids, "left").select(
@@ -215,48 +229,64 @@ def edge_betweenness(edges: DataFrame, src: str, dst: str, edge_id: Sequence[str
     return scratch.write(result, "betweenness")
 
 
-def _relax_round(dist: DataFrame, e: DataFrame, steps: int) -> DataFrame:
+def _relax_round(dist: DataFrame, e: DataFrame, steps: int, parts: int,
+                 broadcast_edges: bool) -> tuple[DataFrame, list[DataFrame]]:
     """``steps`` chained relaxations from the changed rows of ``dist`` (s, node, d, changed).
 
     Each step relaxes the previous step's candidates over the edges and keeps the minimum
-    per (s, node); candidates not better than the round's starting distance are pruned.
+    per (s, node). When the edge table is small enough to broadcast (the caller checks its
+    row count), the frontier is partitioned by source once and every step stays inside
+    those partitions: a broadcast join and an aggregation on (s, node) need no shuffle.
+    Otherwise each step is a shuffle join, pruned against the round's starting distances.
     Candidates of the last step have not been relaxed yet, so a node is marked changed
-    when its best candidate comes from the last step and beats every earlier one. The
-    steps form a linear plan; their shuffles are shared by the final union.
+    when its best candidate comes from the last step and beats every earlier one and its
+    old distance. Each step's candidates are persisted because both the next step and the
+    final union read them; the caller unpersists them (second element) once the round is
+    written.
     """
     base = dist.select("s", "node", _c("d").alias("__d0"))
+    step_edges = e.select(_c("u").alias("node"), _c("v").alias("__v"), _c("w").alias("__w"))
     cur = dist.where(_c("changed")).select("s", "node", "d")
+    if broadcast_edges:
+        step_edges = F.broadcast(step_edges)
+        cur = cur.repartition(parts, "s")
     cands = []
-    step_edges = e.select(_c("u").alias("node"), _c("v").alias("__v"), _c("w").alias("__w"))
-    for k in range(steps):
+    for _ in range(steps):
         c = (cur.join(step_edges, "node")
              .select("s", _c("__v").alias("node"), (_c("d") + _c("__w")).alias("d"))
-             .groupBy("s", "node").agg(F.min("d").alias("d"))
-             .join(base, ["s", "node"], "left")
-             .where(_c("__d0").isNull() | (_c("d") < _c("__d0")))
-             .select("s", "node", "d"))
-        cands.append(c.withColumn("__last", F.lit(k == steps - 1)))
+             .groupBy("s", "node").agg(F.min("d").alias("d")))
+        if not broadcast_edges:
+            c = (c.join(base, ["s", "node"], "left")
+                 .where(_c("__d0").isNull() | (_c("d") < _c("__d0")))
+                 .select("s", "node", "d"))
+        c = c.persist(StorageLevel.MEMORY_AND_DISK)
+        cands.append(c)
         cur = c
-    allc = cands[0]
-    for c in cands[1:]:
-        allc = allc.unionByName(c)
+    allc = None
+    for k, c in enumerate(cands):
+        tagged = c.withColumn("__last", F.lit(k == steps - 1))
+        allc = tagged if allc is None else allc.unionByName(tagged)
     best = allc.groupBy("s", "node").agg(
         F.min("d").alias("cd"),
         F.min(F.when(_c("__last"), _c("d"))).alias("__dl"),
         F.min(F.when(~_c("__last"), _c("d"))).alias("__dp"))
-    return (dist.select("s", "node", "d").join(best, ["s", "node"], "full")
-            .select("s", "node", F.least(_c("d"), _c("cd")).alias("d"),
-                    (_c("__dl").isNotNull() & (_c("__dp").isNull() | (_c("__dl") < _c("__dp")))).alias("changed")))
+    changed = (_c("__dl").isNotNull() & (_c("__dp").isNull() | (_c("__dl") < _c("__dp")))
+               & (_c("d").isNull() | (_c("__dl") < _c("d"))))
+    out = (dist.select("s", "node", "d").join(best, ["s", "node"], "full")
+           .select("s", "node", F.least(_c("d"), _c("cd")).alias("d"), changed.alias("changed")))
+    return out, cands
 
 
 def _batch_scores(scratch: Scratch, e: DataFrame, sources: DataFrame, ids: list[str], tol: float,
-                  parts: int, max_rounds: int, steps: int = 8) -> DataFrame:
+                  parts: int, max_rounds: int, broadcast_edges: bool, steps: int = 8) -> DataFrame:
     # 1. distances by frontier relaxation, ``steps`` relaxations chained per written round
     dist = scratch.write(sources.select("s", _c("s").alias("node"), F.lit(0.0).alias("d"),
                                         F.lit(True).alias("changed")), "dist")
     for _ in range(max_rounds):
-        dist = _relax_round(dist, e, steps)
-        dist = scratch.write(dist, "dist")
+        nxt, cached = _relax_round(dist, e, steps, parts, broadcast_edges)
+        dist = scratch.write(nxt, "dist")
+        for c in cached:
+            c.unpersist()
         scratch.drop_older("dist", keep=1)
         if dist.where(_c("changed")).limit(1).count() == 0:
             break

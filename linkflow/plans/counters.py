@@ -37,10 +37,9 @@ def latest_commission(counters: DataFrame) -> DataFrame:
 
 def headings(directions: DataFrame) -> DataFrame:
     """Wide (from, to) heading names to long rows: to_heading is the metering direction."""
-    d = directions.distinct()
-    return (d.select("trp_id", _c("to_heading").alias("heading"), F.lit(True).alias("with_metering"))
-            .union(d.select("trp_id", _c("from_heading").alias("heading"), F.lit(False).alias("with_metering")))
-            .distinct())
+    pairs = F.array(F.struct(_c("to_heading").alias("heading"), F.lit(True).alias("with_metering")),
+                    F.struct(_c("from_heading").alias("heading"), F.lit(False).alias("with_metering")))
+    return directions.select("trp_id", F.inline(pairs)).distinct()
 
 
 def counts_by_direction(aadt: DataFrame, directions: DataFrame) -> DataFrame:

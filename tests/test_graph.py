@@ -46,9 +46,9 @@ def brute_betweenness(edges):
     return out
 
 
-def _run(spark, edges):
+def _run(spark, edges, **kw):
     df = spark.createDataFrame(edges, "eid string, u long, v long, w double")
-    res = GR.edge_betweenness(df, "u", "v", ["eid"], "w")
+    res = GR.edge_betweenness(df, "u", "v", ["eid"], "w", **kw)
     return {r["eid"]: r["betweenness"] for r in res.collect()}
 
 
@@ -62,14 +62,15 @@ def test_betweenness_small_with_ties_and_parallel_edges(spark):
         assert math.isclose(got[k], want[k], rel_tol=1e-9, abs_tol=1e-9), k
 
 
-def test_betweenness_random_graph(spark):
+@pytest.mark.parametrize("max_broadcast_edges", [0, 10_000], ids=["shuffled", "broadcast"])
+def test_betweenness_random_graph(spark, max_broadcast_edges):
     rnd = random.Random(3)
     edges, n = [], 0
     for i, j in itertools.permutations(range(25), 2):
         if rnd.random() < 0.08:
             edges.append((f"e{n}", i, j, float(rnd.choice([1, 1, 2, 3]))))
             n += 1
-    got = _run(spark, edges)
+    got = _run(spark, edges, max_broadcast_edges=max_broadcast_edges)
     want = brute_betweenness(edges)
     for k in want:
         assert math.isclose(got[k], want[k], rel_tol=1e-9, abs_tol=1e-9), k
