@@ -399,6 +399,8 @@ def partial_effects(spark: SparkSession, root: str, grid: int = 50) -> DataFrame
     inter = "log_length_km:urban_ratio"
     for v, other in (("log_length_km", "urban_ratio"), ("urban_ratio", "log_length_km")):
         lo, hi, om = st[f"{v}_lo"], st[f"{v}_hi"], st[f"{other}_mean"]
+        if lo is None or om is None:
+            continue
         js = [idx[v], idx[inter]]
         b = np.nan_to_num(fit.beta[js])
         V = np.nan_to_num(fit.cov[np.ix_(js, js)])
@@ -414,7 +416,7 @@ def partial_effects(spark: SparkSession, root: str, grid: int = 50) -> DataFrame
     pres = None
     for v, other in (("log_length_km", "urban_ratio"), ("urban_ratio", "log_length_km")):
         bv = float(np.nan_to_num(fit.beta[idx[v]]))
-        eff = _c(v) * F.lit(bv) + _c(v) * F.lit(st[f"{other}_mean"]) * F.lit(bi)
+        eff = _c(v) * F.lit(bv) + _c(v) * F.lit(st[f"{other}_mean"] or 0.0) * F.lit(bi)
         p = rows.select(F.lit("residual").alias("kind"), F.lit(v).alias("term"), F.lit(None).cast("string").alias("level"),
                         _c(v).alias("x"), (wres + eff).alias("effect"), F.lit(None).cast("double").alias("se"),
                         F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"))
@@ -506,7 +508,8 @@ def surface_grid(spark: SparkSession, root: str, n: int = 30, too_far: float = 0
     fit, levels = tm.gam("REML")
     rows = tm.rows()
     (a, b), (c, d) = levels["__ranges"]["log_length_km"], levels["__ranges"]["urban_ratio"]
-    top_cat = rows.groupBy("road_category").count().orderBy(F.desc("count"), "road_category").first()[0]
+    top = rows.groupBy("road_category").count().orderBy(F.desc("count"), "road_category").first()
+    top_cat = top[0] if top else None
     gx = [a + (b - a) * i / (n - 1) for i in range(n)]
     gz = [c + (d - c) * j / (n - 1) for j in range(n)]
     grid = spark.createDataFrame([(x, z) for x in gx for z in gz], "log_length_km double, urban_ratio double")
