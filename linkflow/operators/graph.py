@@ -226,7 +226,9 @@ def edge_betweenness(edges: DataFrame, src: str, dst: str, edge_id: Sequence[str
     result = e_all.select(*ids, "w").join(scores, ids, "left").select(
         *ids, F.when((_c("w") > 0), F.coalesce(_c("bc"), F.lit(0.0)) * F.lit(scale)).alias("betweenness"))
     e.unpersist()
-    return scratch.write(result, "betweenness")
+    out = scratch.write(result, "betweenness")
+    scratch.drop_all(keep=("betweenness",))
+    return out
 
 
 def _relax_round(dist: DataFrame, e: DataFrame, steps: int, parts: int,

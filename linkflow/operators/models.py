@@ -201,6 +201,51 @@ def tensor(x: str, xr: tuple[float, float], z: str, zr: tuple[float, float], k:
     return Term(name, "smooth", cols, exprs, [s1, s2], center=True, k=k * k)
 
 
+def _tp_kernel(r2):
+    """Thin-plate radial function r^2 log r of a squared distance (0 at r = 0)."""
+    return np.where(r2 > 0, r2 * np.log(np.where(r2 > 0, r2, 1.0)) / 2, 0.0)
+
+
+def smooth2d(x: str, xr: tuple[float, float], z: str, zr: tuple[float, float],
+             knots: Sequence[tuple[float, float]]) -> Term:
+    """Isotropic two-dimensional thin-plate smooth s(x, z) on a set of knots (Wood 2003).
+
+    Both inputs are scaled to [0, 1] by their ranges. Columns are the radial functions
+    ``r^2 log r`` to every knot, projected onto the null space of the knots' linear
+    polynomials (so the radial part adds no linear trend), followed by the linear terms
+    x and z. The penalty is the bending energy of the radial part; the linear terms
+    are unpenalised. The knots are usually a grid of quantiles of the two inputs.
+    """
+    kx = np.array([(a - xr[0]) / ((xr[1] - xr[0]) or 1.0) for a, _ in knots])
+    kz = np.array([(b - zr[0]) / ((zr[1] - zr[0]) or 1.0) for _, b in knots])
+    k = len(knots)
+    T_ = np.column_stack([np.ones(k), kx, kz])
+    q, _ = np.linalg.qr(T_, mode="complete")
+    ZT = q[:, 3:]
+    E = _tp_kernel((kx[:, None] - kx[None, :]) ** 2 + (kz[:, None] - kz[None, :]) ** 2)
+    xs = (_c(x).cast("double") - F.lit(xr[0])) / F.lit((xr[1] - xr[0]) or 1.0)
+    zs = (_c(z).cast("double") - F.lit(zr[0])) / F.lit((zr[1] - zr[0]) or 1.0)
+    radial = []
+    for j in range(k):
+        r2 = (xs - F.lit(float(kx[j]))) ** 2 + (zs - F.lit(float(kz[j]))) ** 2
+        radial.append(F.when(r2 > 0, r2 * F.log(F.when(r2 > 0, r2).otherwise(F.lit(1.0))) / 2).otherwise(F.lit(0.0)))
+    exprs = []
+    for c in range(ZT.shape[1]):
+        e = None
+        for j in range(k):
+            if abs(ZT[j, c]) > 1e-14:
+                t = radial[j] * F.lit(float(ZT[j, c]))
+                e = t if e is None else e + t
+        exprs.append(e if e is not None else F.lit(0.0))
+    exprs += [xs, zs]
+    m = ZT.shape[1]
+    S = np.zeros((m + 2, m + 2))
+    S[:m, :m] = ZT.T @ E @ ZT
+    S = (S + S.T) / 2
+    name = f"s({x},{z})"
+    return Term(name, "smooth", [f"{name}.{j + 1}" for j in range(m + 2)], exprs, [S], center=True, k=m + 2)
+
+
 # ---- the distributed pass -------------------------------------------------------------
 
 def _pass(df: DataFrame, y: str, exprs: list[Column], beta: np.ndarray | None, family: str,

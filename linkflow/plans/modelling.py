@@ -140,6 +140,14 @@ class TrafficModels:
             self._fits[key] = (M.fit(rows, "adt", terms, family="gamma", method=None), levels)
         return self._fits[key]
 
+    def gam_surface(self, method: str = "REML"):
+        key = ("gam_surface", method)
+        if key not in self._fits:
+            rows = self.rows()
+            terms, levels = gam_surface_terms(rows)
+            self._fits[key] = (M.fit(rows, "adt", terms, family="gamma", method=method), levels)
+        return self._fits[key]
+
     def gam(self, method: str = "REML"):
         key = ("gam", method)
         if key not in self._fits:
@@ -459,6 +467,29 @@ def gam_terms(rows: DataFrame) -> tuple[list[M.Term], dict]:
     return terms, levels
 
 
+def gam_surface_terms(rows: DataFrame, grid: int = 4) -> tuple[list[M.Term], dict]:
+    """Factors plus an isotropic 2-D smooth of log length and urban share, with knots on a
+    ``grid`` x ``grid`` lattice of the two inputs' quantiles (a distributed sketch)."""
+    terms = [M.intercept()]
+    levels = {}
+    for f, ref in FACTORS.items():
+        lv = _levels(rows, f)
+        levels[f] = lv
+        terms.append(M.factor(f, lv, ref))
+    st = rows.agg(F.min("log_length_km").alias("a"), F.max("log_length_km").alias("b"),
+                  F.min("urban_ratio").alias("c"), F.max("urban_ratio").alias("d")).first()
+    lr, ur = (st["a"] or 0.0, st["b"] or 1.0), (st["c"] or 0.0, st["d"] or 1.0)
+    probs = [(i + 0.5) / grid for i in range(grid)]
+    qs = rows.approxQuantile(["log_length_km", "urban_ratio"], probs, 0.001)
+    knots = sorted({(a, b) for a in qs[0] for b in qs[1]}) if qs and qs[0] and qs[1] else []
+    if len(knots) >= 4:
+        terms.append(M.smooth2d("log_length_km", lr, "urban_ratio", ur, knots))
+    else:
+        terms += [M.numeric("log_length_km"), M.numeric("urban_ratio")]
+    levels["__ranges"] = {"log_length_km": lr, "urban_ratio": ur}
+    return terms, levels
+
+
 def _gam_summary(spark: SparkSession, fit: M.Fit) -> DataFrame:
     coefs = M.coefficient_table(spark, fit, terms_filter=("intercept", "factor", "numeric"))
     par = coefs.select("term", F.lit("parametric").alias("kind"), "estimate", "std_error", "p_value",
@@ -501,15 +532,14 @@ def concurvity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def surface_grid(spark: SparkSession, root: str, n: int = 30, too_far: float = 0.1) -> DataFrame:
-    """Predicted traffic of the additive model over a grid of log length and urban share, other
-    inputs at their reference levels (road category: the most common one); cells farther
-    than ``too_far`` (on the unit-scaled axes) from every data point are masked."""
+    """Predicted traffic over a grid of log length and urban share from an additive model
+    with an isotropic 2-D thin-plate smooth of the two, other inputs at their reference
+    levels; cells farther than ``too_far`` (on the unit-scaled axes) from every data point
+    are masked."""
     tm = TrafficModels(spark, root)
-    fit, levels = tm.gam("REML")
+    fit, levels = tm.gam_surface("REML")
     rows = tm.rows()
     (a, b), (c, d) = levels["__ranges"]["log_length_km"], levels["__ranges"]["urban_ratio"]
-    top = rows.groupBy("road_category").count().orderBy(F.desc("count"), "road_category").first()
-    top_cat = top[0] if top else None
     gx = [a + (b - a) * i / (n - 1) for i in range(n)]
     gz = [c + (d - c) * j / (n - 1) for j in range(n)]
     grid = spark.createDataFrame([(x, z) for x in gx for z in gz], "log_length_km double, urban_ratio double")
@@ -529,7 +559,6 @@ def surface_grid(spark: SparkSession, root: str, n: int = 30, too_far: float = 0
     base = grid
     for f, ref in FACTORS.items():
         base = base.withColumn(f, F.lit(ref))
-    base = base.withColumn("road_category", F.lit(top_cat))
     pred = base.withColumn("eta", fit.linear_predictor()).withColumn("predicted", F.exp("eta"))
     out = pred.join(near, ["log_length_km", "urban_ratio"], "left")
     masked = _c("__near").isNull()

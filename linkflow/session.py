@@ -73,6 +73,13 @@ class Scratch:
         while len(made) > keep:
             self._delete(made.pop(0))
 
+    def drop_all(self, keep: tuple[str, ...] = ()) -> None:
+        """Delete every state this object wrote except the names in ``keep``."""
+        for name in list(self._made):
+            if name not in keep:
+                while self._made[name]:
+                    self._delete(self._made[name].pop(0))
+
     def _delete(self, path: str) -> None:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
