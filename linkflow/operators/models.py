@@ -212,9 +212,10 @@ def smooth2d(x: str, xr: tuple[float, float], z: str, zr: tuple[float, float],
 
     Both inputs are scaled to [0, 1] by their ranges. Columns are the radial functions
     ``r^2 log r`` to every knot, projected onto the null space of the knots' linear
-    polynomials (so the radial part adds no linear trend), followed by the linear terms
-    x and z. The penalty is the bending energy of the radial part; the linear terms
-    are unpenalised. The knots are usually a grid of quantiles of the two inputs.
+    polynomials (so the radial part adds no linear trend), followed by the polynomial
+    part 1, x and z. The penalty is the bending energy of the radial part; the
+    polynomial part is unpenalised, and the sum-to-zero constraint of the fit removes
+    its constant. The knots are usually a grid of quantiles of the two inputs.
     """
     kx = np.array([(a - xr[0]) / ((xr[1] - xr[0]) or 1.0) for a, _ in knots])
     kz = np.array([(b - zr[0]) / ((zr[1] - zr[0]) or 1.0) for _, b in knots])
@@ -237,13 +238,13 @@ def smooth2d(x: str, xr: tuple[float, float], z: str, zr: tuple[float, float],
                 t = radial[j] * F.lit(float(ZT[j, c]))
                 e = t if e is None else e + t
         exprs.append(e if e is not None else F.lit(0.0))
-    exprs += [xs, zs]
+    exprs += [F.lit(1.0), xs, zs]
     m = ZT.shape[1]
-    S = np.zeros((m + 2, m + 2))
+    S = np.zeros((m + 3, m + 3))
     S[:m, :m] = ZT.T @ E @ ZT
     S = (S + S.T) / 2
     name = f"s({x},{z})"
-    return Term(name, "smooth", [f"{name}.{j + 1}" for j in range(m + 2)], exprs, [S], center=True, k=m + 2)
+    return Term(name, "smooth", [f"{name}.{j + 1}" for j in range(m + 3)], exprs, [S], center=True, k=m + 3)
 
 
 # ---- the distributed pass -------------------------------------------------------------
@@ -566,7 +567,7 @@ def _criterion(G, r, ztz, n, S, keep, method, pens_logdet):
     pen = b @ S[np.ix_(keep, keep)] @ b
     logdet_s, rank_s = pens_logdet
     mp = int(keep.sum()) - rank_s
-    dp = rss + pen
+    dp = max(rss + pen, 1e-300)
     phi = dp / max(n - mp, 1)
     return (dp / (2 * phi) + (n - mp) / 2 * math.log(2 * math.pi * phi)
             + np.sum(np.log(np.diag(L))) - logdet_s / 2)
