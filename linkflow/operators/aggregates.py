@@ -7,6 +7,7 @@ ever holds every value of a column.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -100,27 +101,25 @@ def numeric_summary(df: DataFrame, col: str) -> DataFrame:
     """
     spark = df.sparkSession
     base = df.select(_c(col).cast("double").alias("v"))
-    stats = base.agg(F.min("v").alias("min"), F.max("v").alias("max"), F.avg("v").alias("mean"),
-                     F.count("v").alias("n"), F.count_if(F.col("v").isNull()).alias("nulls"))
-    vc = base.where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("w"))
-    pos = weighted_positions(vc, [F.col("v")], "w")
-    probs = spark.createDataFrame([("q1", 0.25), ("median", 0.5), ("q3", 0.75)], "q string, p double")
-    targets = (probs.crossJoin(stats.select("n"))
-               .withColumn("h", F.col("p") * (F.col("n") - 1))
-               .withColumn("lo", F.floor("h")).withColumn("hi", F.ceil("h"))
-               .withColumn("frac", F.col("h") - F.col("lo")))
-    ranks = (targets.select("q", F.col("lo").alias("r")).union(targets.select("q", F.col("hi").alias("r")))
-             .distinct())
-    at = (F.broadcast(ranks).join(pos, (F.col("r") >= F.col("__start")) & (F.col("r") < F.col("__start") + F.col("w")))
-          .select("q", "r", "v"))
-    lo = at.select("q", F.col("r").alias("lo"), F.col("v").alias("v_lo"))
-    hi = at.select("q", F.col("r").alias("hi"), F.col("v").alias("v_hi"))
-    qv = (targets.join(lo, ["q", "lo"], "left").join(hi, ["q", "hi"], "left")
-          .select("q", (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("value")))
-    wide = qv.groupBy().pivot("q", ["q1", "median", "q3"]).agg(F.first("value"))
-    return (stats.crossJoin(wide)
-            .select(F.col("min"), F.col("q1"), F.col("median"), F.col("mean"), F.col("q3"), F.col("max"),
-                    F.col("nulls").cast("long").alias("nulls")))
+    st = base.agg(F.min("v").alias("min"), F.max("v").alias("max"), F.avg("v").alias("mean"),
+                  F.count("v").alias("n"), F.count_if(F.col("v").isNull()).alias("nulls")).first()
+    n = st["n"]
+    quart = {}
+    if n:
+        vc = base.where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("w"))
+        pos = weighted_positions(vc, [F.col("v")], "w")
+        wanted = {}
+        for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            h = p * (n - 1)
+            wanted[name] = (math.floor(h), math.ceil(h), h - math.floor(h))
+        ranks = sorted({r for lo, hi, _ in wanted.values() for r in (lo, hi)})
+        rk = spark.createDataFrame([(r,) for r in ranks], "r long")
+        at = {row["r"]: row["v"] for row in F.broadcast(rk).join(
+            pos, (F.col("r") >= F.col("__start")) & (F.col("r") < F.col("__start") + F.col("w"))).select("r", "v").collect()}
+        quart = {name: at[lo] + frac * (at[hi] - at[lo]) for name, (lo, hi, frac) in wanted.items()}
+    row = (st["min"], quart.get("q1"), quart.get("median"), st["mean"], quart.get("q3"), st["max"], st["nulls"])
+    return spark.createDataFrame([row], "min double, q1 double, median double, mean double, q3 double, max double, "
+                                        "nulls bigint")
 
 
 def duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -171,12 +171,12 @@ def match_first(df: DataFrame, key: str, lookup: DataFrame, lookup_key: str, val
 
 
 def normalise_by_max(df: DataFrame, col: str, out: str, na_rm: bool = True) -> DataFrame:
-    """Divide a column by its global maximum (one aggregate row joined back)."""
+    """Divide a column by its global maximum (one aggregation job, used as a constant)."""
     agg = F.max(_c(col))
     if not na_rm:
         agg = F.when(F.count(_c(col)) == F.count(F.lit(1)), agg)
-    m = df.agg(agg.alias("__max"))
-    return df.crossJoin(F.broadcast(m)).withColumn(out, F.try_divide(_c(col), _c("__max"))).drop("__max")
+    m = df.agg(agg.alias("__max")).first()[0]
+    return df.withColumn(out, F.try_divide(_c(col), F.lit(m).cast("double")))
 
 
 # ---- set operations ---------------------------------------------------------------

@@ -370,13 +370,13 @@ def diagnostic_panels(spark: SparkSession, root: str, probs: int = 100, bins: in
     qs = r.agg(F.percentile_approx("res", ps, 10000).alias("q")).select(F.posexplode("q").alias("i", "y"))
     theo = spark.createDataFrame([(i, M.norm_ppf(p)) for i, p in enumerate(ps)], "i int, x double")
     qq = qs.join(F.broadcast(theo), "i").select(F.lit("qq").alias("panel"), "x", "y")
-    lim = r.agg(F.min("res").alias("lo"), F.max("res").alias("hi"))
-    hist = (r.crossJoin(F.broadcast(lim))
-            .withColumn("b", F.least(F.floor((_c("res") - _c("lo")) / ((_c("hi") - _c("lo")) / bins + F.lit(1e-300))),
-                                     F.lit(bins - 1)))
-            .groupBy("b", "lo", "hi").agg(F.count(F.lit(1)).alias("n"))
+    lim = r.agg(F.min("res").alias("lo"), F.max("res").alias("hi")).first()
+    lo, hi = (lim["lo"] or 0.0), (lim["hi"] or 0.0)
+    width = (hi - lo) / bins or 1.0
+    hist = (r.withColumn("b", F.least(F.floor((_c("res") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)))
+            .groupBy("b").agg(F.count(F.lit(1)).alias("n"))
             .select(F.lit("histogram").alias("panel"),
-                    (_c("lo") + (_c("b") + 0.5) * (_c("hi") - _c("lo")) / bins).alias("x"), _c("n").cast("double").alias("y")))
+                    (F.lit(lo) + (_c("b") + 0.5) * F.lit(width)).alias("x"), _c("n").cast("double").alias("y")))
     res = r.select(F.lit("residuals").alias("panel"), _c("eta").alias("x"), _c("res").alias("y"))
     resp = r.select(F.lit("response").alias("panel"), _c("fitted").alias("x"), _c("y").alias("y"))
     return qq.unionByName(hist).unionByName(res).unionByName(resp)

@@ -86,11 +86,10 @@ def edge_costs(df: DataFrame, geometry: str = "geometry", speed: str = "max_spee
         if min_speed is not None:
             sp = F.greatest(sp, F.lit(float(min_speed)))
         df = df.withColumn(f"minutes_{k}", F.try_divide(_c("length_km"), sp) * F.lit(60.0))
-    maxes = df.agg(F.max("length_km").alias("__ml"), F.max(f"minutes_{norm_speed}").alias("__mt"))
-    return (df.crossJoin(F.broadcast(maxes))
-            .withColumn("length_norm", F.try_divide(_c("length_km"), _c("__ml")))
-            .withColumn("time_norm", F.try_divide(_c(f"minutes_{norm_speed}"), _c("__mt")))
-            .drop("__ml", "__mt"))
+    # the two maxima are one small aggregation job; they enter the plan as constants
+    m = df.agg(F.max("length_km").alias("ml"), F.max(f"minutes_{norm_speed}").alias("mt")).first()
+    return (df.withColumn("length_norm", F.try_divide(_c("length_km"), F.lit(m["ml"]).cast("double")))
+            .withColumn("time_norm", F.try_divide(_c(f"minutes_{norm_speed}"), F.lit(m["mt"]).cast("double"))))
 
 
 def top_code_covariates(df: DataFrame) -> DataFrame:
