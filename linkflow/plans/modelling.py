@@ -59,7 +59,7 @@ def tidy(docs: DataFrame) -> DataFrame:
     return u.select("doc_id", F.substring("county_id", 1, 2).alias("county"), _c("primary_trp").alias("trp_id"),
                     "with_metering", "road_category", cls.cast("int").alias("class_low"),
                     _c("min_lanes").alias("lanes_min"), speed.cast("int").alias("speed_high"), "urban_ratio",
-                    F.log1p(_c("length") / F.lit(1000.0)).alias("log_length_km"), "is_ferry")
+                    F.log(F.lit(1.0) + _c("length") / F.lit(1000.0)).alias("log_length_km"), "is_ferry")
 
 
 TIDY_COLUMNS = ["doc_id", "county", "trp_id", "with_metering", "road_category", "class_low", "lanes_min",
