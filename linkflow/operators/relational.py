@@ -84,6 +84,21 @@ def apply_overrides(df: DataFrame, key: str, patches: DataFrame) -> DataFrame:
     return j.select(*[F.coalesce(_c(f"__new_{c}"), _c(c)).alias(c) if c in cols else _c(c) for c in df.columns])
 
 
+def recode_by(df: DataFrame, col: str, mapping: DataFrame, old: str, new: str, order: str) -> DataFrame:
+    """Single-pass recode of ``col`` through a mapping table (``old`` -> ``new``).
+
+    Values are matched against the original column only, so chains are not followed. When
+    an old value is listed more than once, the row with the largest ``order`` wins (last
+    wins); unmatched values keep their value. The mapping is reduced to one row per old
+    value before the join, so rows never multiply.
+    """
+    m = (mapping.where(_c(old).isNotNull()).groupBy(old)
+         .agg(F.max_by(_c(new), _c(order)).alias("__new"))
+         .withColumnRenamed(old, "__old"))
+    j = df.join(m, _c(col) == _c("__old"), "left")
+    return j.withColumn(col, F.when(_c("__old").isNotNull(), _c("__new")).otherwise(_c(col))).drop("__old", "__new")
+
+
 # ---- filters ------------------------------------------------------------------
 
 def complete_cases(df: DataFrame, cols: Sequence[str]) -> DataFrame:

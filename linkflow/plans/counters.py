@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkflow.functions import geometry as G
 from linkflow.functions import text as X
 from linkflow.operators import aggregates as A
 from linkflow.operators import ordering as O
@@ -246,6 +247,34 @@ def counter_period_text(spark: SparkSession, root: str) -> DataFrame:
                     _c("valid_to").isNull().alias("running"))
 
 
+def gis_layers(links: DataFrame, counters: DataFrame, directions: DataFrame, aadt: DataFrame,
+               linear_refs: DataFrame, out: str) -> dict[str, str]:
+    """Write the two map layers of counted links under ``out`` (replacing earlier ones).
+
+    'links': every directed link with the counter on it, its latest count in the link's
+    direction, the counter's name and its latest commission period as text; links
+    without a counter are kept with nulls. 'commissions': one row per counter commission
+    with its period text and the counter's two headings.
+    """
+    d = directed(links)
+    pairs = counter_links(active_vehicle_counters(counters), linear_refs).select("link_id", "trp_id")
+    counts = latest_counts(counts_by_direction(aadt, directions), ("trp_id", "with_metering"))
+    last = latest_commission(counters).select(
+        "trp_id", "name", X.interval_text(_c("valid_from"), _c("valid_to")).alias("period"))
+    link_layer = (d.join(pairs, "link_id", "left").join(counts, ["trp_id", "with_metering"], "left")
+                  .join(last, "trp_id", "left")
+                  .select("link_id", "with_metering", "from_node", "to_node", "trp_id", "name", "period", "year",
+                          "adt", G.drop_zm(_c("geometry")).alias("geometry")))
+    heads = directions.distinct().groupBy("trp_id").agg(F.min(F.struct("from_heading", "to_heading")).alias("__h"))
+    commission_layer = (counters.select("trp_id", "name", "registration_frequency", "valid_from", "valid_to",
+                                        "element_id", "position").distinct()
+                        .withColumn("period", X.interval_text(_c("valid_from"), _c("valid_to")))
+                        .join(heads, "trp_id", "left")
+                        .select("*", F.col("__h.from_heading").alias("from_heading"),
+                                F.col("__h.to_heading").alias("to_heading")).drop("__h"))
+    return files.write_bundle({"links": link_layer, "commissions": commission_layer}, out, append=False)
+
+
 # ---- reference SQL (DuckDB dialect, views named after the input tables) -------------------
 
 HEADINGS_CTE = """heads AS (
