@@ -102,3 +102,26 @@ def test_components_against_union_find(spark):
     assert set(cc) == set(range(200))
     for a, b in itertools.combinations(range(0, 200, 7), 2):
         assert (cc[a] == cc[b]) == (find(a) == find(b))
+
+
+@pytest.mark.parametrize("max_broadcast_edges", [0, 10_000], ids=["shuffled", "broadcast"])
+def test_betweenness_several_weights_share_rounds(spark, max_broadcast_edges):
+    rnd = random.Random(9)
+    rows, n = [], 0
+    for i, j in itertools.permutations(range(20), 2):
+        if rnd.random() < 0.1:
+            w2 = rnd.choice([1.0, 2.0, 5.0, None, 0.0])
+            rows.append((f"e{n}", i, j, float(rnd.choice([1, 2, 3])), w2))
+            n += 1
+    df = spark.createDataFrame(rows, "eid string, u long, v long, a double, b double")
+    res = GR.edge_betweenness_multi(df, "u", "v", ["eid"], ["a", "b"], ["bc_a", "bc_b"],
+                                    max_broadcast_edges=max_broadcast_edges)
+    got = {r["eid"]: (r["bc_a"], r["bc_b"]) for r in res.collect()}
+    want_a = brute_betweenness([(e, u, v, a) for e, u, v, a, _ in rows])
+    want_b = brute_betweenness([(e, u, v, b) for e, u, v, _, b in rows if b is not None and b > 0])
+    for e, u, v, a, b in rows:
+        assert math.isclose(got[e][0], want_a[e], rel_tol=1e-9, abs_tol=1e-9), e
+        if b is None or b <= 0:
+            assert got[e][1] is None, e
+        else:
+            assert math.isclose(got[e][1], want_b[e], rel_tol=1e-9, abs_tol=1e-9), e
