@@ -4,7 +4,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkflow.llm import decontaminate, exact_dedup, language, mixing, simhash
+from linkflow.llm import context_mixing, decontaminate, exact_dedup, language, mixing, pii, quality, repeats, simhash, warc
 from linkflow.session import Scratch
 
 
@@ -57,3 +57,48 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     docs = _read(spark, root, "documents").select(F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("row"), exact_dedup.text_digest(F.col("text")).alias("digest"))
     return (exact_dedup.group_copies(Scratch(spark, "digests").write(docs, "digests"))
             .select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as it reads back from WARC archives written from the pages."""
+    path = f"{Scratch(spark, 'archives').base}/pages"
+    warc.write_archives(_read(spark, root, "pages"), path, "page_id", "url", "html")
+    number = lambda c: F.regexp_extract(c, r"^<urn:page:(\d+)>$", 1).try_cast("long")
+    return (warc.read_archives(spark, path, payloads=False).where("problem is null")
+            .select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to")))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """How much personal data of each kind every document has, and where."""
+    found = pii.find(_read(spark, root, "documents").select("doc_id", "text"), "doc_id", "text")
+    strict = F.filter("spans", lambda x: x["strict"])
+    joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda x: x["strict"] & (x["kind"] == kind))).cast("long").alias(f"n_{kind}")
+    return found.select(F.col("id").alias("doc_id"), *[count(kind) for kind in pii.KINDS],
+                        F.sha2(joined(strict).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labelled ones."""
+    docs = _read(spark, root, "documents").select("doc_id", "text")
+    held_out = fold_of("doc_id", 5) == 0
+    labels = _read(spark, root, "labels").select("doc_id", "quality").where(~held_out)
+    weights = quality.train(docs.where(~held_out).join(labels, "doc_id"), "text", "quality")
+    return (docs.select("doc_id", held_out.alias("held_out"), quality.score(docs, "text", weights).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 probability of every document by word counts and by the bit-mixing model, both
+    learned from six sevenths of the documents."""
+    docs = _read(spark, root, "documents").select("doc_id", "text")
+    held_out = fold_of("doc_id", 7) == 2
+    counts = Scratch(spark, "counts").write(context_mixing.count_tokens(docs.where(~held_out), "text"), "counts")
+    scored, held = context_mixing.score(docs, "text", counts, context_mixing.train(docs.where(~held_out), "text"))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(held.total).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte")
+
+
+def without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur more than once."""
+    left = repeats.remove_repeats(_read(spark, root, "documents").select("doc_id", "text"), "doc_id", "text")
+    return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK = 1 << 18
-_STEP = 0xD1342543DE82EF95  # odd, so that powers of it have an inverse modulo 2**64
-_BACK = pow(_STEP, -1, 1 << 64)
+UP = 0xD1342543DE82EF95  # odd, so that it has an inverse modulo 2**64
+DOWN = pow(UP, -1, 1 << 64)
+_HELD: dict[int, np.ndarray] = {}
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -27,14 +28,16 @@ BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7
 
 
 def powers(base: int, n: int) -> np.ndarray:
+    """base ** 0 to base ** (n - 1); those for a block are kept."""
+    if n <= BLOCK:
+        if base not in _HELD:
+            _HELD[base] = powers(base, BLOCK + 1)
+        return _HELD[base][:n]
     out = np.full(n, base, np.uint64)
-    out[:1] = 1
+    out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
-_UP, _DOWN = powers(_STEP, BLOCK), powers(_BACK, BLOCK)
-
-
 def byte_classes(words: str, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """``words`` names the ASCII characters of words; bytes of other characters always belong
     to them. Returns the class of every byte value (1 in words) and its lower-cased value."""
@@ -109,10 +112,10 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, folded: n
     for lo, hi in blocks(np.append(starts, ends[-1])):
         a, b = starts[lo], ends[hi - 1]
         n = b - a
-        up, down = (_UP, _DOWN) if n <= BLOCK else (powers(_STEP, n), powers(_BACK, n))
+        up, down = powers(UP, n), powers(DOWN, n)
         marks = np.empty(2 * (hi - lo), np.int64)  # sums of runs and of the gaps between them
         marks[::2], marks[1::2] = starts[lo:hi] - a, ends[lo:hi] - a
-        weighed = np.append(values[data[a:b]] * up[:n], np.uint64(0))
+        weighed = np.append(values[data[a:b]] * up, np.uint64(0))
         sums = np.add.reduceat(weighed, marks)[::2]
         out[lo:hi] = sums * down[starts[lo:hi] - a]
     return mix(out)
