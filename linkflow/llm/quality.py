@@ -71,7 +71,7 @@ def train(samples: DataFrame, text: str, label: str, max_rows: int = 20_000, bit
     weight = {y: (max(of.values()) / of[y]) ** 0.5 for y in of}  # the rarer label counts more
     if n > max_rows:
         rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(max_rows / n * (1 << 30)))
-    rows = rows.repartition(shards, F.xxhash64("text")).sortWithinPartitions(F.xxhash64("text", F.lit(1)))
+    rows = rows.repartition(shards, F.xxhash64("text")).sortWithinPartitions(F.xxhash64("text", F.lit(1))).coalesce(shards)  # as many states reach the driver
     state = Leader(1 << bits)
     for _ in range(rounds if n else 0):
         shared = spark.sparkContext.broadcast((state.z, state.n))
