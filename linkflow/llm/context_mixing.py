@@ -97,6 +97,19 @@ class Mixer:
         ones, all_ = np.moveaxis(self.right[gate, level], -1, 0)
         return turns, inputs, gate, level, plain, (plain + ones / all_) / 2, first
 
+    def log_probabilities(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Log probabilities of the bytes at ``at``. They depend on the longest context only, so a byte that
+        follows the same context many times is worked out once."""
+        key = np.zeros(len(at), np.uint64)
+        for back in range(max(ORDERS), -1, -1):
+            key = (key << np.uint64(8)) | data[at - back]
+        _, one, same = np.unique(key, return_index=True, return_inverse=True)
+        out = np.empty(len(one))
+        for a in range(0, len(one), _BLOCK):
+            turns, _, _, _, _, p, bits = self.predict(data, at[one[a:a + _BLOCK]])
+            out[a:a + _BLOCK] = np.add.reduceat(np.log(np.where(turns == 1, p, 1 - p)), bits[:-1])
+        return out[same]
+
     def learn(self, data: np.ndarray, at: np.ndarray, rate: float = 0.02) -> None:
         turns, inputs, gate, level, plain, _, _ = self.predict(data, at)
         error = (turns - plain) * rate
@@ -125,14 +138,23 @@ def bit_slots(data: np.ndarray, at: np.ndarray, code) -> tuple[np.ndarray, np.nd
     return slots, turns[value, j], first
 
 
-def _streams(texts: pa.Array):
-    """Blocks of one text each or a piece of it: bytes with the context before them, and the places of
-    those to score. Words are followed by a space, and the end is a line feed."""
+def _streams(texts: pa.Array, size: int):
+    """Blocks of neighbouring texts, or pieces of one: bytes with the context before each text, and the
+    places of those to score. Words are followed by a space, and each text's end is a line feed."""
     data, offsets = utf8(texts)
+    parts, places, held = [], [], 0
     for i in range(len(texts)):
-        line = np.frombuffer(_PAD + b" ".join([*data[offsets[i]:offsets[i + 1]].tobytes().lower().split(), b"\n"]), np.uint8)
-        for a in range(len(_PAD), len(line), _BLOCK):
-            yield i, line[a - len(_PAD):a + _BLOCK], np.arange(len(_PAD), min(len(line) - a, _BLOCK) + len(_PAD))
+        line = _PAD + b" ".join([*data[offsets[i]:offsets[i + 1]].tobytes().lower().split(), b"\n"])
+        for a in range(len(_PAD), len(line), size):
+            piece = line[a - len(_PAD):a + size]
+            parts.append(piece)
+            places.append(np.arange(held + len(_PAD), held + len(piece)))
+            held += len(piece)
+            if held >= size:
+                yield np.frombuffer(b"".join(parts), np.uint8), np.concatenate(places)
+                parts, places, held = [], [], 0
+    if parts:
+        yield np.frombuffer(b"".join(parts), np.uint8), np.concatenate(places)
 
 
 def train(docs: DataFrame, text: str, max_rows: int = 20_000) -> Mixer:
@@ -148,7 +170,7 @@ def train(docs: DataFrame, text: str, max_rows: int = 20_000) -> Mixer:
     def sums(batches, code=None):
         counts = np.zeros((2, len(ORDERS) << _BITS if code else 256), np.int64)
         for batch in batches:
-            for _, data, at in _streams(batch.column(0)):
+            for data, at in _streams(batch.column(0), _BLOCK):
                 if code:
                     slots, turns, _ = bit_slots(data, at, code)
                     for turn in (0, 1):
@@ -172,7 +194,7 @@ def train(docs: DataFrame, text: str, max_rows: int = 20_000) -> Mixer:
     def follow(batches):
         own = Mixer(shared.value.code, shared.value.odds)
         for batch in batches:
-            for _, data, at in _streams(batch.column(0)):
+            for data, at in _streams(batch.column(0), _BLOCK):
                 for a in range(0, len(at), 2048):
                     own.learn(data, at[a:a + 2048])
         yield pa.record_batch([pa.array([own.weights.tobytes()]), pa.array([own.right.tobytes()])], ["weights", "right"])
@@ -211,15 +233,13 @@ def _score(shared):
         hashes, first = tokens(texts)
         n = counts.of(hashes)
         whole = counts.total + counts.distinct + 1
-        said = np.zeros(len(hashes))  # log probabilities of tokens by their bits
-        done = first[:-1].copy()
-        for i, data, at in _streams(texts):
-            turns, _, _, _, _, p, bits = mixer.predict(data, at)
-            each = np.add.reduceat(np.log(np.where(turns == 1, p, 1 - p)), bits[:-1])
+        said, done = np.zeros(len(hashes)), 0  # log probabilities of tokens by their bits
+        for data, at in _streams(texts, 4 << 20):
+            each = mixer.log_probabilities(data, at)
             ends = (data[at] == 32) | (data[at] == 10)
-            token = done[i] + np.cumsum(ends) - ends
-            said[done[i]:token[-1] + 1] += np.bincount(token - done[i], each)
-            done[i] = token[-1] + ends[-1]
+            token = np.cumsum(ends) - ends
+            said[done:done + token[-1] + 1] += np.bincount(token, each)
+            done += token[-1] + ends[-1]
         log10 = np.log10((n + 1) / whole)
         both = np.logaddexp(said, log10 * np.log(10)) / np.log(10) + np.log10(0.5)
         rare = (n == 0) if counts.least > 1 else np.zeros(len(n), bool)

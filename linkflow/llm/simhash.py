@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkflow.llm.text import BY_SPACE, blocks, utf8, word_runs
+from linkflow.llm.text import utf8
 from linkflow.operators.graph import connected_components
 from linkflow.session import Scratch
 
@@ -73,13 +73,14 @@ def _links(radius: int):
                     near |= (np.bitwise_count(edge[at:at + 64, None] ^ rest[None, :]) <= radius).any(0)
                 edge, rest = rest[near], rest[~near]
                 pairs.append(np.stack((edge, np.full_like(edge, root))))
-        return np.concatenate(pairs, 1) if pairs else np.zeros((2, 0), np.int64)
+        return np.concatenate(pairs, 1) if pairs else np.zeros((2, 0), np.uint64)
 
     def link(groups: pa.Array) -> pa.Array:
-        values, offsets = groups.flatten().to_numpy(zero_copy_only=False), np.append(0, np.cumsum(groups.value_lengths().to_numpy(zero_copy_only=False)))
+        # numpy counts the bits of a negative number's absolute value, so the numbers must be unsigned
+        values, offsets = groups.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), np.append(0, np.cumsum(groups.value_lengths().to_numpy(zero_copy_only=False)))
         found = [one(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
         ends = np.append(0, np.cumsum([x.shape[1] for x in found])).astype(np.int32)
-        a, b = np.concatenate([np.zeros((2, 0), np.int64), *found], 1)
+        a, b = np.concatenate([np.zeros((2, 0), np.uint64), *found], 1).view(np.int64)
         return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([pa.array(a), pa.array(b)], ["a", "b"]))
 
     return F.arrow_udf(link, "array<struct<a: long, b: long>>")
