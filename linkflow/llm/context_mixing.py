@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkflow.llm.text import BY_SPACE, mix, run_hashes, utf8, word_runs
+from linkflow.llm.text import BY_SPACE, blocks, mix, run_hashes, utf8, word_runs
 from linkflow.session import Scratch
 
 ORDERS = (1, 2, 3, 4, 6)
@@ -227,27 +227,31 @@ class Counts:
         return np.where(self.keys[place] == values, self.n[place], 0)[at]
 
 
+_SCORED = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
+
+
 def _score(shared):
-    def score(texts: pa.Array) -> pa.Array:
+    def some(texts: pa.Array) -> pa.Array:
         counts, mixer = shared.value
         hashes, first = tokens(texts)
         n = counts.of(hashes)
-        whole = counts.total + counts.distinct + 1
         said, done = np.zeros(len(hashes)), 0  # log probabilities of tokens by their bits
-        for data, at in _streams(texts, 4 << 20):
+        for data, at in _streams(texts, 2 << 20):
             each = mixer.log_probabilities(data, at)
             ends = (data[at] == 32) | (data[at] == 10)
             token = np.cumsum(ends) - ends
             said[done:done + token[-1] + 1] += np.bincount(token, each)
             done += token[-1] + ends[-1]
-        log10 = np.log10((n + 1) / whole)
+        log10 = np.log10((n + 1) / (counts.total + counts.distinct + 1))
         both = np.logaddexp(said, log10 * np.log(10)) / np.log(10) + np.log10(0.5)
         rare = (n == 0) if counts.least > 1 else np.zeros(len(n), bool)
-        sums = lambda x: pa.array(np.add.reduceat(x, first[:-1]) if len(texts) else x)
         cut = np.append(0, np.cumsum(rare))[first].astype(np.int32)
-        return pa.StructArray.from_arrays([pa.array(np.diff(first)), sums((n > 0).astype(np.int64)), sums(log10), sums(both),
-                                           pa.ListArray.from_arrays(pa.array(cut), pa.array(hashes[rare].view(np.int64)))],
-                                          ["n_tokens", "n_known", "base", "score", "rare"])
+        sums = [pa.array(np.add.reduceat(x, first[:-1])) for x in ((n > 0).astype(np.int64), log10, both)]
+        return pa.StructArray.from_arrays([pa.array(np.diff(first)), *sums, pa.ListArray.from_arrays(pa.array(cut), pa.array(hashes[rare].view(np.int64)))], fields=list(_SCORED))
+
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [some(texts.slice(a, b - a)) for a, b in blocks(utf8(texts)[1], 4 << 20)]  # to bound memory
+        return pa.concat_arrays(parts) if parts else pa.array([], _SCORED)
 
     return F.arrow_udf(score, "struct<n_tokens: long, n_known: long, base: double, score: double, rare: array<long>>")
 
