@@ -134,10 +134,10 @@ def repeated_spans(docs: DataFrame, doc_id: str, text: str, length: int = 200, b
     places of the corpus: (id, mark, spans), where mark is the text's hash and spans are ranges
     (start, end) that may overlap. Documents without such bytes are left out.
 
-    As in suffix sorting by a difference cover, a sample of the places is compared first, chosen such
-    that two equal strings always have it at the same distance. Here the strings' contents choose it,
-    which takes a sixth of the places. Strings of one sample are a bucket. Where all runs in a bucket are
-    equal, nothing is left to sort. Of others, one copy of each distinct run is sorted bucket by bucket.
+    Like a difference cover of suffixes, a sample of the places is compared first, chosen such that two
+    equal strings always have it at the same distance. Here the strings' contents choose it, which takes
+    about one place in eighty. Strings of one sample are a bucket. Where all runs in a bucket are
+    equal, nothing is left to sort. Of others, one copy of each distinct run is compared bucket by bucket.
     Buckets of over ``bucket`` distinct runs are split by their strings' hashes, over all tasks.
     """
     scratch = Scratch(docs.sparkSession, "repeats")
