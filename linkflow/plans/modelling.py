@@ -545,8 +545,7 @@ def surface_grid(spark: SparkSession, root: str, n: int = 30, too_far: float = 0
     grid = spark.createDataFrame([(x, z) for x in gx for z in gz], "log_length_km double, urban_ratio double")
     sx, sz = (b - a) or 1.0, (d - c) or 1.0
     res = 1.0 / too_far
-    pts = (rows.select(((_c("log_length_km") - a) / sx).alias("u"), ((_c("urban_ratio") - c) / sz).alias("v"))
-           .select(F.bround("u", 3).alias("u"), F.bround("v", 3).alias("v")).distinct()
+    pts = (rows.select(((_c("log_length_km") - a) / sx).alias("u"), ((_c("urban_ratio") - c) / sz).alias("v")).distinct()
            .withColumn("cx", F.floor(_c("u") * res)).withColumn("cy", F.floor(_c("v") * res)))
     g = (grid.withColumn("gu", (_c("log_length_km") - a) / sx).withColumn("gv", (_c("urban_ratio") - c) / sz)
          .withColumn("off", F.explode(F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy"))

@@ -205,13 +205,14 @@ def removal_table(links: DataFrame, removed: DataFrame) -> DataFrame:
 
 
 def removal_list_apply(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Drop listed links, write the kept links, and report listed ids that matched nothing."""
+    """Drop listed links; write the kept links and the count of listed ids that matched nothing."""
     t = Tables(spark, root)
     links = distinct_links(t.road_links)
     table = removal_table(links, t.removed_links)
     kept = links.join(table.where(~_c("removed")).select("link_id"), "link_id", "left_semi")
     path = output_path(spark, "removal", out)
     files.write_layer(kept, path, "kept_links")
+    files.write_layer(unmatched_removals(table), path, "unmatched_removals")
     return table
 
 
