@@ -1,53 +1,21 @@
-"""Graph operators on (nodes, edges) DataFrames: indexing, weak components, main component,
-edge contraction and weighted edge betweenness.
+"""Weak components of graphs given as (nodes, edges) DataFrames, and their main component.
 
-Iterative algorithms run a short driver loop that submits one set of DataFrame jobs per
-round and writes the round's state to the shared checkpoint folder, which cuts the
-lineage and lets a lost executor recompute from durable files. Static tables that are
-joined every round (edges, shortest-path DAGs) are hash-partitioned on their join key
-and cached, so each round only shuffles the (smaller) frontier.
+A short driver loop submits one set of DataFrame jobs per round and writes the round's state to the
+shared checkpoint folder, which cuts the lineage and lets a lost executor recompute from durable files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkflow.operators.relational import match_first
 from linkflow.session import Scratch
 
-# Largest edge table (rows of u, v, w) broadcast to the shortest-path relaxation steps;
-# about 50 MB as a hash relation.
-MAX_BROADCAST_EDGES = 2_000_000
-
 
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-# ---- indexing ---------------------------------------------------------------------------
-
-def index_edges(nodes: DataFrame, edges: DataFrame, node_key: str = "node_id", index: str = "node_index",
-                start: str = "start_node", end: str = "end_node") -> DataFrame:
-    """Attach ``from``/``to`` node indices to edges by positional lookup on the node table."""
-    e = match_first(edges, start, nodes, node_key, index, out="from")
-    return match_first(e, end, nodes, node_key, index, out="to")
-
-
-def check_endpoints(nodes: DataFrame, edges: DataFrame, node_key: str = "node_id",
-                    start: str = "start_node", end: str = "end_node") -> DataFrame:
-    """Edges with an endpoint that is null or missing from the node table."""
-    ids = nodes.select(_c(node_key).alias("__id")).distinct()
-    s = ids.select(_c("__id").alias(start), F.lit(True).alias("__s"))
-    e = ids.select(_c("__id").alias(end), F.lit(True).alias("__e"))
-    j = edges.join(s, start, "left").join(e, end, "left")
-    return (j.withColumn("missing_start", _c("__s").isNull()).withColumn("missing_end", _c("__e").isNull())
-            .where(_c("missing_start") | _c("missing_end")).drop("__s", "__e"))
-
-
 # ---- weak components -----------------------------------------------------------------------
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -127,234 +95,3 @@ def flag_main(edges: DataFrame, cc: DataFrame, src: str = "start_node", dst: str
     flagged = (edges.join(a, src, "left").join(b, dst, "left")
                .withColumn("in_main", F.coalesce(_c("__a") & _c("__b"), F.lit(False))).drop("__a", "__b"))
     return flagged.select(*edges.columns, "in_main"), main_nodes
-
-
-# ---- weighted edge betweenness -------------------------------------------------------------
-
-def _persist(df: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
-    return df.repartition(partitions, *keys).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _any(cols: Sequence[Column]) -> Column:
-    out = cols[0]
-    for c in cols[1:]:
-        out = out | c
-    return out
-
-
-def _iterate_sums(scratch: Scratch, start: DataFrame, dag: DataFrame, src_key: str, dst_key: str,
-                  k: int, max_rounds: int, hops_per_job: int = 3) -> DataFrame:
-    """Sum values over all DAG walks, one value per weight: start(s, node, x0..) pushed along
-    dag(s, src_key -> dst_key, in0..) hop by hop, value j only over edges with ``in{j}``;
-    returns (s, node, x0..) summing every hop count.
-
-    Values leave the walk where their weight's DAG ends, so a walk stops even where the
-    DAGs of different weights together form a cycle. Several hops are chained in one job
-    (each hop persisted, as the next hop and the job's union both read it); each job
-    writes all its hops, and the walks are summed once at the end.
-    """
-    xs = [f"x{j}" for j in range(k)]
-    step_of = dag.select("s", _c(src_key).alias("node"), _c(dst_key).alias("__next"), *[f"in{j}" for j in range(k)])
-    frontier = scratch.write(start.withColumn("__hop", F.lit(0)), "walks")
-    written = [frontier]
-    last = 0
-    for _ in range(max_rounds):
-        cur = frontier.where(_c("__hop") == last).drop("__hop")
-        hops, cached = [], []
-        for h in range(1, hops_per_job + 1):
-            cur = (cur.join(step_of, ["s", "node"])
-                   .select("s", _c("__next").alias("node"), *[F.when(_c(f"in{j}"), _c(x)).alias(x)
-                                                              for j, x in enumerate(xs)])
-                   .where(_any([_c(x).isNotNull() for x in xs]))
-                   .groupBy("s", "node").agg(*[F.sum(x).alias(x) for x in xs])
-                   .persist(StorageLevel.MEMORY_AND_DISK))
-            cached.append(cur)
-            hops.append(cur.withColumn("__hop", F.lit(last + h)))
-        step = hops[0]
-        for h in hops[1:]:
-            step = step.unionByName(h)
-        frontier = scratch.write(step, "walks")
-        for c in cached:
-            c.unpersist()
-        last += hops_per_job
-        written.append(frontier)
-        if frontier.where(_c("__hop") == last).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError("shortest-path DAG deeper than max_rounds")
-    allw = written[0]
-    for w in written[1:]:
-        allw = allw.unionByName(w)
-    return allw.groupBy("s", "node").agg(*[F.sum(x).alias(x) for x in xs])
-
-
-def edge_betweenness(edges: DataFrame, src: str, dst: str, edge_id: Sequence[str], weight: str,
-                     sources: DataFrame | None = None, scale: float = 1.0, **kw) -> DataFrame:
-    """Weighted directed edge betweenness of one weight column, as column ``betweenness``
-    (see ``edge_betweenness_multi``)."""
-    return edge_betweenness_multi(edges, src, dst, edge_id, [weight], ["betweenness"], sources, scale, **kw)
-
-
-def edge_betweenness_multi(edges: DataFrame, src: str, dst: str, edge_id: Sequence[str], weights: Sequence[str],
-                           outs: Sequence[str] | None = None, sources: DataFrame | None = None, scale: float = 1.0,
-                           batch_pairs: int = 20_000_000, tol: float = 1e-10, max_rounds: int = 100_000,
-                           max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> DataFrame:
-    """Weighted directed edge betweenness (Brandes 2001), unnormalised, as DataFrame rounds,
-    for several weight columns at once (one output column per weight).
-
-    For every ordered pair (s, t), t reachable from s, each shortest s-t path adds
-    1/(number of shortest s-t paths) to each edge on it; lengths within relative ``tol``
-    tie and parallel edges are separate paths. All weights share the same rounds: the
-    state carries one distance, path count and dependency per weight. Sources run in
-    batches so that the state (sources x nodes) stays below ``batch_pairs`` rows. Per batch:
-
-    1. distances by frontier relaxation (join frontier with edges, min per (s, node));
-    2. the shortest-path DAGs: edges with dist(u) + w == dist(v) within ``tol``;
-    3. path counts sigma by pushing counts along the DAG hop by hop;
-    4. g(v) = sum over DAG walks from v of 1/sigma(t); the edge (u, v) scores sigma(u) * g(v).
-
-    ``sources`` (column ``node``) restricts the sources, and ``scale`` multiplies the
-    result, for the sampled estimate. An edge needs a positive weight to carry paths of
-    that weight; otherwise its score for that weight is null. Edge tables of at most
-    ``max_broadcast_edges`` rows (counted first) are broadcast to the relaxation steps;
-    larger ones are joined by shuffles.
-    """
-    spark = edges.sparkSession
-    scratch = Scratch(spark, "betweenness")
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ids = list(edge_id)
-    k = len(weights)
-    outs = list(outs) if outs else [f"betweenness_{w}" for w in weights]
-    ws = [f"w{j}" for j in range(k)]
-    e_all = edges.select(*[_c(c) for c in ids], _c(src).cast("long").alias("u"), _c(dst).cast("long").alias("v"),
-                         *[_c(w).cast("double").alias(n) for w, n in zip(weights, ws)])
-    usable = [_c(n).isNotNull() & (_c(n) > 0) for n in ws]
-    good = (e_all.where(_c("u").isNotNull() & _c("v").isNotNull() & _any(usable))
-            .select(*ids, "u", "v", *[F.when(ok, _c(n)).alias(n) for ok, n in zip(usable, ws)]))
-    e = _persist(scratch.write(good, "edges"), ["u"], parts)
-    node_ids = (e.select(_c("u").alias("node")).union(e.select(_c("v").alias("node"))).distinct())
-    if sources is None:
-        srcs = node_ids
-    else:
-        srcs = sources.select(_c("node").cast("long").alias("node")).join(node_ids, "node", "left_semi").distinct()
-    n_nodes = node_ids.count()
-    broadcast_edges = e.count() <= max_broadcast_edges
-    per_batch = max(1, batch_pairs // max(n_nodes, 1))
-    srcs = scratch.write(srcs, "sources")
-    n_src = srcs.count()
-    n_batches = max(1, -(-n_src // per_batch))
-    srcs = srcs.withColumn("__b", F.pmod(F.xxhash64("node"), F.lit(n_batches)))
-    bcs = [f"bc{j}" for j in range(k)]
-    scores = None
-    for b in range(n_batches):
-        bs = srcs.where(_c("__b") == b).select(_c("node").alias("s"))
-        part = _batch_scores(scratch, e, bs, ids, k, tol, parts, max_rounds, broadcast_edges)
-        scores = part if scores is None else scratch.write(
-            scores.unionByName(part).groupBy(*ids).agg(*[F.sum(c).alias(c) for c in bcs]), "scores")
-    result = e_all.join(scores, ids, "left").select(
-        *ids, *[F.when(ok, F.coalesce(_c(bc), F.lit(0.0)) * F.lit(scale)).alias(o)
-                for ok, bc, o in zip(usable, bcs, outs)])
-    e.unpersist()
-    out = scratch.write(result, "betweenness")
-    scratch.drop_all(keep=("betweenness",))
-    return out
-
-
-def _relax_round(dist: DataFrame, e: DataFrame, k: int, steps: int, parts: int,
-                 broadcast_edges: bool) -> tuple[DataFrame, list[DataFrame]]:
-    """``steps`` chained relaxations from the changed distances of ``dist``
-    (s, node, d0.., ch0..), one distance per weight.
-
-    Each step relaxes the previous step's candidates over the edges and keeps the minimum
-    per (s, node) and weight. When the edge table is small enough to broadcast (the caller
-    checks its row count), the frontier is partitioned by source once and every step stays
-    inside those partitions: a broadcast join and an aggregation on (s, node) need no
-    shuffle. Otherwise each step is a shuffle join, pruned against the round's starting
-    distances. Candidates of the last step have not been relaxed yet, so a distance is
-    marked changed when its best candidate comes from the last step and beats every
-    earlier one and its old value. Each step's candidates are persisted because both the
-    next step and the final union read them; the caller unpersists them (second element)
-    once the round is written.
-    """
-    ds = [f"d{j}" for j in range(k)]
-    base = dist.select("s", "node", *[_c(d).alias(f"__b{j}") for j, d in enumerate(ds)])
-    step_edges = e.select(_c("u").alias("node"), _c("v").alias("__v"), *[_c(f"w{j}").alias(f"__w{j}") for j in range(k)])
-    cur = (dist.where(_any([_c(f"ch{j}") for j in range(k)]))
-           .select("s", "node", *[F.when(_c(f"ch{j}"), _c(d)).alias(d) for j, d in enumerate(ds)]))
-    if broadcast_edges:
-        step_edges = F.broadcast(step_edges)
-        cur = cur.repartition(parts, "s")
-    cands = []
-    for _ in range(steps):
-        c = (cur.join(step_edges, "node")
-             .select("s", _c("__v").alias("node"), *[(_c(d) + _c(f"__w{j}")).alias(d) for j, d in enumerate(ds)])
-             .groupBy("s", "node").agg(*[F.min(d).alias(d) for d in ds]))
-        if not broadcast_edges:
-            c = (c.join(base, ["s", "node"], "left")
-                 .select("s", "node", *[F.when(_c(f"__b{j}").isNull() | (_c(d) < _c(f"__b{j}")), _c(d)).alias(d)
-                                        for j, d in enumerate(ds)]))
-        c = c.where(_any([_c(d).isNotNull() for d in ds])).persist(StorageLevel.MEMORY_AND_DISK)
-        cands.append(c)
-        cur = c
-    allc = None
-    for i, c in enumerate(cands):
-        tagged = c.withColumn("__last", F.lit(i == steps - 1))
-        allc = tagged if allc is None else allc.unionByName(tagged)
-    aggs = []
-    for j, d in enumerate(ds):
-        aggs += [F.min(d).alias(f"__c{j}"), F.min(F.when(_c("__last"), _c(d))).alias(f"__l{j}"),
-                 F.min(F.when(~_c("__last"), _c(d))).alias(f"__p{j}")]
-    best = allc.groupBy("s", "node").agg(*aggs)
-    cols = []
-    for j, d in enumerate(ds):
-        dl, dp = _c(f"__l{j}"), _c(f"__p{j}")
-        cols.append(F.least(_c(d), _c(f"__c{j}")).alias(d))
-        cols.append(F.coalesce(dl.isNotNull() & (dp.isNull() | (dl < dp)) & (_c(d).isNull() | (dl < _c(d))),
-                               F.lit(False)).alias(f"ch{j}"))
-    out = dist.select("s", "node", *ds).join(best, ["s", "node"], "full").select("s", "node", *cols)
-    return out, cands
-
-
-def _batch_scores(scratch: Scratch, e: DataFrame, sources: DataFrame, ids: list[str], k: int, tol: float,
-                  parts: int, max_rounds: int, broadcast_edges: bool, steps: int = 3) -> DataFrame:
-    ds = [f"d{j}" for j in range(k)]
-    # 1. distances by frontier relaxation, ``steps`` relaxations chained per written round
-    dist = scratch.write(sources.select("s", _c("s").alias("node"), *[F.lit(0.0).alias(d) for d in ds],
-                                        *[F.lit(True).alias(f"ch{j}") for j in range(k)]), "dist")
-    for _ in range(max_rounds):
-        nxt, cached = _relax_round(dist, e, k, steps, parts, broadcast_edges)
-        dist = scratch.write(nxt, "dist")
-        for c in cached:
-            c.unpersist()
-        scratch.drop_older("dist", keep=1)
-        if dist.where(_any([_c(f"ch{j}") for j in range(k)])).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError("distance relaxation did not converge")
-    # 2. shortest-path DAGs per source, one membership flag per weight
-    du = dist.select("s", _c("node").alias("u"), *[_c(d).alias(f"du{j}") for j, d in enumerate(ds)])
-    dv = dist.select("s", _c("node").alias("v"), *[_c(d).alias(f"dv{j}") for j, d in enumerate(ds)])
-    ins = [F.coalesce(F.abs(_c(f"du{j}") + _c(f"w{j}") - _c(f"dv{j}"))
-                      <= F.lit(tol) * F.greatest(F.abs(f"dv{j}"), F.lit(1e-300)), F.lit(False)).alias(f"in{j}")
-           for j in range(k)]
-    dag = (du.join(e, "u").join(dv, ["s", "v"]).where(_c("v") != _c("s"))
-           .select("s", "u", "v", *ids, *ins)
-           .where(_any([_c(f"in{j}") for j in range(k)])))
-    dag = scratch.write(dag, "dag")
-    fwd = _persist(dag, ["s", "u"], parts)
-    # 3. path counts
-    start = sources.select("s", _c("s").alias("node"), *[F.lit(1.0).alias(f"x{j}") for j in range(k)])
-    sigma = scratch.write(_iterate_sums(scratch, start, fwd, "u", "v", k, max_rounds), "sigma")
-    fwd.unpersist()
-    # 4. dependency sums g(v) = sum over walks v -> t of 1 / sigma(t)
-    bwd = _persist(dag, ["s", "v"], parts)
-    g0 = sigma.where(_c("node") != _c("s")).select(
-        "s", "node", *[F.try_divide(F.lit(1.0), _c(f"x{j}")).alias(f"x{j}") for j in range(k)])
-    g = _iterate_sums(scratch, g0, bwd, "v", "u", k, max_rounds)
-    bwd.unpersist()
-    su = sigma.select("s", _c("node").alias("u"), *[_c(f"x{j}").alias(f"sg{j}") for j in range(k)])
-    gv = g.select("s", _c("node").alias("v"), *[_c(f"x{j}").alias(f"g{j}") for j in range(k)])
-    contrib = (dag.join(su, ["s", "u"]).join(gv, ["s", "v"])
-               .groupBy(*ids).agg(*[F.sum(F.when(_c(f"in{j}"), _c(f"sg{j}") * _c(f"g{j}"))).alias(f"bc{j}")
-                                    for j in range(k)]))
-    return scratch.write(contrib, "batch")

@@ -9,6 +9,7 @@ import random
 
 import pytest
 
+from linkflow.operators import betweenness as BC
 from linkflow.operators import graph as GR
 
 
@@ -48,7 +49,7 @@ def brute_betweenness(edges):
 
 def _run(spark, edges, **kw):
     df = spark.createDataFrame(edges, "eid string, u long, v long, w double")
-    res = GR.edge_betweenness(df, "u", "v", ["eid"], "w", **kw)
+    res = BC.edge_betweenness(df, "u", "v", ["eid"], "w", **kw)
     return {r["eid"]: r["betweenness"] for r in res.collect()}
 
 
@@ -62,15 +63,15 @@ def test_betweenness_small_with_ties_and_parallel_edges(spark):
         assert math.isclose(got[k], want[k], rel_tol=1e-9, abs_tol=1e-9), k
 
 
-@pytest.mark.parametrize("max_broadcast_edges", [0, 10_000], ids=["shuffled", "broadcast"])
-def test_betweenness_random_graph(spark, max_broadcast_edges):
+@pytest.mark.parametrize("block_nodes, lanes", [(4, 8), (10_000, 256)], ids=["many blocks", "one block"])
+def test_betweenness_random_graph(spark, block_nodes, lanes):
     rnd = random.Random(3)
     edges, n = [], 0
     for i, j in itertools.permutations(range(25), 2):
         if rnd.random() < 0.08:
             edges.append((f"e{n}", i, j, float(rnd.choice([1, 1, 2, 3]))))
             n += 1
-    got = _run(spark, edges, max_broadcast_edges=max_broadcast_edges)
+    got = _run(spark, edges, block_nodes=block_nodes, lanes=lanes)
     want = brute_betweenness(edges)
     for k in want:
         assert math.isclose(got[k], want[k], rel_tol=1e-9, abs_tol=1e-9), k
@@ -104,8 +105,8 @@ def test_components_against_union_find(spark):
         assert (cc[a] == cc[b]) == (find(a) == find(b))
 
 
-@pytest.mark.parametrize("max_broadcast_edges", [0, 10_000], ids=["shuffled", "broadcast"])
-def test_betweenness_several_weights_share_rounds(spark, max_broadcast_edges):
+@pytest.mark.parametrize("block_nodes, lanes", [(4, 8), (10_000, 256)], ids=["many blocks", "one block"])
+def test_betweenness_several_weights_share_rounds(spark, block_nodes, lanes):
     rnd = random.Random(9)
     rows, n = [], 0
     for i, j in itertools.permutations(range(20), 2):
@@ -114,8 +115,8 @@ def test_betweenness_several_weights_share_rounds(spark, max_broadcast_edges):
             rows.append((f"e{n}", i, j, float(rnd.choice([1, 2, 3])), w2))
             n += 1
     df = spark.createDataFrame(rows, "eid string, u long, v long, a double, b double")
-    res = GR.edge_betweenness_multi(df, "u", "v", ["eid"], ["a", "b"], ["bc_a", "bc_b"],
-                                    max_broadcast_edges=max_broadcast_edges)
+    res = BC.edge_betweenness_multi(df, "u", "v", ["eid"], ["a", "b"], ["bc_a", "bc_b"],
+                                    block_nodes=block_nodes, lanes=lanes)
     got = {r["eid"]: (r["bc_a"], r["bc_b"]) for r in res.collect()}
     want_a = brute_betweenness([(e, u, v, a) for e, u, v, a, _ in rows])
     want_b = brute_betweenness([(e, u, v, b) for e, u, v, _, b in rows if b is not None and b > 0])
