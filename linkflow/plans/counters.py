@@ -7,7 +7,7 @@ the position is strictly inside one of the link's measure intervals on that elem
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkflow.functions import geometry as G
@@ -247,32 +247,56 @@ def counter_period_text(spark: SparkSession, root: str) -> DataFrame:
                     _c("valid_to").isNull().alias("running"))
 
 
-def gis_layers(links: DataFrame, counters: DataFrame, directions: DataFrame, aadt: DataFrame,
-               linear_refs: DataFrame, out: str) -> dict[str, str]:
-    """Write the two map layers of counted links under ``out`` (replacing earlier ones).
+def counted_links_map_layer(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Map layer of all directed links with the latest count, name and periods of the counter on them.
 
-    'links': every directed link with the counter on it, its latest count in the link's
-    direction, the counter's name and its latest commission period as text; links
-    without a counter are kept with nulls. 'commissions': one row per counter commission
-    with its period text and the counter's two headings.
+    Of several counters on a link, the one with the latest count in the link's direction is shown; links
+    without a counter stay with nulls. Geometries are in web map coordinates (EPSG:3857). Writes the
+    layers 'links', which is returned, and 'commissions', with one row per periodic commission.
     """
-    d = directed(links)
-    pairs = counter_links(active_vehicle_counters(counters), linear_refs).select("link_id", "trp_id")
-    counts = latest_counts(counts_by_direction(aadt, directions), ("trp_id", "with_metering"))
-    last = latest_commission(counters).select(
-        "trp_id", "name", X.interval_text(_c("valid_from"), _c("valid_to")).alias("period"))
-    link_layer = (d.join(pairs, "link_id", "left").join(counts, ["trp_id", "with_metering"], "left")
-                  .join(last, "trp_id", "left")
-                  .select("link_id", "with_metering", "from_node", "to_node", "trp_id", "name", "period", "year",
-                          "adt", G.drop_zm(_c("geometry")).alias("geometry")))
-    heads = directions.distinct().groupBy("trp_id").agg(F.min(F.struct("from_heading", "to_heading")).alias("__h"))
-    commission_layer = (counters.select("trp_id", "name", "registration_frequency", "valid_from", "valid_to",
-                                        "element_id", "position").distinct()
-                        .withColumn("period", X.interval_text(_c("valid_from"), _c("valid_to")))
-                        .join(heads, "trp_id", "left")
-                        .select("*", F.col("__h.from_heading").alias("from_heading"),
-                                F.col("__h.to_heading").alias("to_heading")).drop("__h"))
-    return files.write_bundle({"links": link_layer, "commissions": commission_layer}, out, append=False)
+    t = Tables(spark, root)
+    active = active_vehicle_counters(t.counters).distinct()
+    places = (O.latest_per_group(active, ["trp_id"], "valid_from").groupBy("trp_id")
+              .agg(F.min(F.struct("name", "element_id", "position")).alias("__p")).select("trp_id", "__p.*"))
+    on_link = linear_ref_join(places, t.linear_refs.distinct()).select("link_id", "trp_id").distinct()
+    counts = (counts_by_direction(t.counter_aadt, t.counter_directions).where(_c("adt") > 0)
+              .groupBy("trp_id", "with_metering").agg(F.max(F.struct("year", "adt")).alias("__n")))
+    links = directed(t.road_links).select("link_id", "with_metering", "road_category", "geometry")
+    shown = (links.select("link_id", "with_metering").join(on_link, "link_id").join(counts, ["trp_id", "with_metering"], "left")
+             .groupBy("link_id", "with_metering")
+             .agg(F.min(F.struct(F.coalesce(-F.col("__n.year"), F.lit(0)).alias("late"), "trp_id", "__n")).alias("__s"))
+             .select("link_id", "with_metering", "__s.trp_id", F.col("__s.__n.year").alias("year"), F.col("__s.__n.adt").alias("adt")))
+    periodic = (active.where(_c("registration_frequency") == "PERIODIC")
+                .withColumn("period", X.interval_text(_c("valid_from"), _c("valid_to"))))
+    periods = periodic.groupBy("trp_id").agg(F.array_join(F.array_sort(F.collect_set("period")), "; ").alias("commissions"))
+    about = places.select("trp_id", "name").join(periods, "trp_id", "left")
+    lonlat = F.transform("geometry", lambda line: F.transform(line, lambda p: G.utm_to_lonlat(p["x"], p["y"])))
+    mapped = F.transform(lonlat, lambda line: F.transform(line, lambda p: G.web_mercator(p["lon"], p["lat"])))
+    layer = (links.join(shown.join(about, "trp_id"), ["link_id", "with_metering"], "left")
+             .select("link_id", "with_metering", "road_category", "trp_id", "name", "year", "adt", "commissions", mapped.alias("geometry")))
+    path = output_path(spark, "counted-links", out)
+    files.write_bundle({"links": layer, "commissions": periodic.select("trp_id", "name", "valid_from", "valid_to", "period", "element_id", "position")}, path)
+    return files.read_layer(spark, path, "links")
+
+
+def traffic_change_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly traffic change per county, from counter directions counted in both of two successive years.
+
+    Headings that differ in case or outer spaces only are one; of several counts of a year, the latest
+    published one holds."""
+    t = Tables(spark, root)
+    counts = (usable_counts(t.counter_aadt).where(_c("heading").isNotNull())
+              .groupBy("trp_id", F.lower(F.trim("heading")).alias("heading"), "year")
+              .agg(F.max(F.struct("published_at", "adt"))["adt"].alias("adt")))
+    by_year = Window.partitionBy("trp_id", "heading").orderBy("year")
+    pairs = (counts.withColumn("before", F.lag(F.struct("year", "adt")).over(by_year))
+             .where(F.col("before.year") == _c("year") - 1))
+    county = (O.latest_per_group(t.counters.where(_c("traffic_type") == "VEHICLE"), ["trp_id"], "valid_from")
+              .groupBy("trp_id").agg(F.min("county_name").alias("county_name")).where(_c("county_name").isNotNull()))
+    total = lambda c: F.sum(F.col(c).cast("long"))
+    return (pairs.join(county, "trp_id").groupBy("county_name", "year")
+            .agg(F.count(F.lit(1)).alias("pairs"), total("before.adt").alias("adt_before"), total("adt").alias("adt_now"))
+            .withColumn("change_pct", F.lit(100.0) * (_c("adt_now") / _c("adt_before") - 1)))
 
 
 # ---- reference SQL (DuckDB dialect, views named after the input tables) -------------------
@@ -398,3 +422,39 @@ COUNTER_PERIOD_TEXT_SQL = """SELECT trp_id, valid_from, valid_to,
   strftime(valid_from, '%Y-%m-%d %H:%M:%S') || '--' || coalesce(strftime(valid_to, '%Y-%m-%d %H:%M:%S'), 'NA') AS period,
   valid_to IS NULL AS running
 FROM (SELECT DISTINCT trp_id, valid_from, valid_to FROM counters)"""
+
+# Of the map layer all but the geometry.
+COUNTED_LINKS_MAP_LAYER_SQL = f"""
+WITH {HEADINGS_CTE},
+active AS (SELECT DISTINCT * FROM counters WHERE traffic_type = 'VEHICLE' AND operational_status <> 'RETIRED'),
+places AS (SELECT * FROM active QUALIFY row_number() OVER (PARTITION BY trp_id ORDER BY valid_from DESC, name, element_id NULLS FIRST, position NULLS FIRST) = 1),
+on_link AS (
+  SELECT DISTINCT r.link_id, p.trp_id FROM places p JOIN linear_refs r ON p.element_id = r.element_id
+  AND p.position > least(r.start_measure, r.end_measure) AND p.position < greatest(r.start_measure, r.end_measure)),
+counts AS (
+  SELECT trp_id, with_metering, year, max(adt) AS adt FROM counter_aadt JOIN heads USING (trp_id, heading)
+  WHERE adt > 0 GROUP BY trp_id, with_metering, year QUALIFY row_number() OVER (PARTITION BY trp_id, with_metering ORDER BY year DESC) = 1),
+links AS (
+  SELECT DISTINCT link_id, road_category, unnest(CASE direction WHEN 1 THEN [true] WHEN 2 THEN [false] WHEN 3 THEN [true, false] ELSE [] END) AS with_metering
+  FROM road_links),
+periods AS (
+  SELECT trp_id, string_agg(period, '; ' ORDER BY period) AS commissions FROM (
+    SELECT DISTINCT trp_id, strftime(valid_from, '%Y-%m-%d %H:%M:%S') || '--' || coalesce(strftime(valid_to, '%Y-%m-%d %H:%M:%S'), 'NA') AS period
+    FROM active WHERE registration_frequency = 'PERIODIC') GROUP BY trp_id)
+SELECT l.link_id, l.with_metering, l.road_category, o.trp_id, p.name, c.year, c.adt, d.commissions
+FROM links l LEFT JOIN on_link o USING (link_id) LEFT JOIN places p ON p.trp_id = o.trp_id
+LEFT JOIN counts c ON c.trp_id = o.trp_id AND c.with_metering = l.with_metering LEFT JOIN periods d ON d.trp_id = o.trp_id
+QUALIFY row_number() OVER (PARTITION BY l.link_id, l.with_metering ORDER BY c.year DESC NULLS LAST, o.trp_id) = 1"""
+
+TRAFFIC_CHANGE_BY_COUNTY_SQL = """
+WITH counts AS (
+  SELECT trp_id, lower(trim(heading)) AS h, year, adt FROM counter_aadt
+  WHERE adt > 25 AND (coverage_pct > 50 OR coverage_pct IS NULL) AND heading IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY trp_id, lower(trim(heading)), year ORDER BY published_at DESC, adt DESC) = 1),
+county AS (
+  SELECT trp_id, county_name FROM counters WHERE traffic_type = 'VEHICLE'
+  QUALIFY row_number() OVER (PARTITION BY trp_id ORDER BY valid_from DESC, county_name NULLS LAST) = 1)
+SELECT county_name, b.year, count(*) AS pairs, sum(a.adt)::BIGINT AS adt_before, sum(b.adt)::BIGINT AS adt_now,
+       100 * (sum(b.adt) / sum(a.adt) - 1) AS change_pct
+FROM counts a JOIN counts b ON a.trp_id = b.trp_id AND a.h = b.h AND b.year = a.year + 1
+JOIN county c ON c.trp_id = a.trp_id WHERE county_name IS NOT NULL GROUP BY county_name, b.year"""

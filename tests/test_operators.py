@@ -1,11 +1,7 @@
-"""Small operators on made-up rows: single-pass recode, polygon grouping, geometry
-re-attachment and the map layers of counted links."""
-
-import tempfile
+"""Small operators on made-up rows: single-pass recode, polygon grouping and geometry re-attachment."""
 
 from linkflow.operators import relational as R
 from linkflow.operators import spatial as SP
-from linkflow.plans import counters as CT
 from linkflow.sources.tables import Tables
 
 
@@ -27,14 +23,3 @@ def test_area_group_and_geometry_reattach(spark, sf001):
     assert "geometry" not in bare.columns
     back = SP.set_geometry(bare, areas, ["area_id"])
     assert back.join(areas.select("area_id", "geometry"), ["area_id", "geometry"]).count() == areas.count()
-
-
-def test_gis_layers(spark, sf001):
-    t = Tables(spark, sf001)
-    out = tempfile.mkdtemp(prefix="linkflow-layers-")
-    paths = CT.gis_layers(t.road_links, t.counters, t.counter_directions, t.counter_aadt, t.linear_refs, out)
-    links = spark.read.parquet(paths["links"])
-    directed = CT.directed(t.road_links).count()
-    assert links.select("link_id", "with_metering").distinct().count() == directed
-    assert spark.read.parquet(paths["commissions"]).count() == t.counters.select(
-        "trp_id", "name", "registration_frequency", "valid_from", "valid_to", "element_id", "position").distinct().count()
