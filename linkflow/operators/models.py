@@ -251,7 +251,7 @@ def smooth2d(x: str, xr: tuple[float, float], z: str, zr: tuple[float, float],
 
 def _pass(df: DataFrame, y: str, exprs: list[Column], beta: np.ndarray | None, family: str,
           weight: str | None = None) -> dict:
-    """One pass over complete rows: X'WX, X'Wz, z'Wz at the current coefficients plus fit
+    """One pass over complete rows: X'WX, X'Wz, z'Wz and the deviance's curvature at the current coefficients plus fit
     statistics (deviance, Pearson chi-square, sums for the log-likelihood)."""
     p = len(exprs)
     b = np.zeros(p) if beta is None else np.nan_to_num(beta)
@@ -261,7 +261,7 @@ def _pass(df: DataFrame, y: str, exprs: list[Column], beta: np.ndarray | None, f
     schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.DoubleType())])
 
     def part(batches):
-        xtx = np.zeros((p, p))
+        xtx, hess = np.zeros((p, p)), np.zeros((p, p))
         xtz = np.zeros(p)
         score = np.zeros(p)
         s = np.zeros(8)
@@ -280,6 +280,7 @@ def _pass(df: DataFrame, y: str, exprs: list[Column], beta: np.ndarray | None, f
                     mu = np.exp(eta)
                 z = eta + (yy - mu) / mu
                 w = pw
+                bend = pw * yy / mu
                 dev = 2 * pw * (-np.log(yy / mu) + (yy - mu) / mu)
                 pear = pw * ((yy - mu) / mu) ** 2
                 ll = np.array([np.sum(pw * np.log(yy / mu)), np.sum(pw * yy / mu), np.sum(pw * np.log(yy))])
@@ -287,24 +288,26 @@ def _pass(df: DataFrame, y: str, exprs: list[Column], beta: np.ndarray | None, f
                 eta = X @ b if not first else np.zeros(len(yy))
                 mu = eta
                 z = yy
-                w = pw
+                w = bend = pw
                 dev = pw * (yy - mu) ** 2
                 pear = dev
                 ll = np.zeros(3)
             Xw = X * w[:, None]
             xtx += X.T @ Xw
+            hess += X.T @ (X * bend[:, None])
             xtz += Xw.T @ z
             score += Xw.T @ (z - eta)
             s += np.array([np.sum(w * z * z), np.sum(dev), np.sum(pear), np.sum(pw), *ll, len(yy)])
-        vals = np.concatenate([xtx.ravel(), xtz, s, score])
+        vals = np.concatenate([xtx.ravel(), xtz, s, score, hess.ravel()])
         yield pd.DataFrame({"k": np.arange(len(vals), dtype=np.int32), "v": vals})
 
     tot = rows.mapInPandas(part, schema).groupBy("k").agg(F.sum("v").alias("v")).collect()
-    v = np.zeros(p * p + 2 * p + 8)
+    v = np.zeros(2 * p * p + 2 * p + 8)
     for r in tot:
         v[r["k"]] = r["v"]
     s = v[p * p + p:p * p + p + 8]
-    return {"xtx": v[:p * p].reshape(p, p), "xtz": v[p * p:p * p + p], "score": v[p * p + p + 8:],
+    return {"xtx": v[:p * p].reshape(p, p), "xtz": v[p * p:p * p + p], "score": v[p * p + p + 8:p * p + 2 * p + 8],
+            "hess": v[p * p + 2 * p + 8:].reshape(p, p),
             "ztz": s[0], "dev": s[1],
             "pearson": s[2], "sumw": s[3], "sum_log_ratio": s[4], "sum_ratio": s[5], "sum_log_y": s[6],
             "n": int(round(s[7]))}
@@ -381,10 +384,22 @@ def _constraint_basis(means: np.ndarray) -> np.ndarray:
     return q[:, 1:]
 
 
-def _logdet_plus(s: np.ndarray, tol: float = 1e-10) -> tuple[float, int]:
-    ev = np.linalg.eigvalsh((s + s.T) / 2)
-    pos = ev[ev > tol * max(ev.max(), 1e-300)] if ev.size else ev
-    return float(np.sum(np.log(pos))), int(pos.size)
+def _penalty_logdet(terms: list[Term], penal: list, red_idx: list, keep: np.ndarray, lam: dict) -> tuple[float, int]:
+    """Log of the product of the penalty's non-zero eigenvalues, and their number.
+
+    Taken term by term within the space that the term's penalties reach whatever their weights, so that a
+    small weight beside large ones still counts."""
+    total, rank = 0.0, 0
+    for t, pens, idx in zip(terms, penal, red_idx):
+        use = keep[idx]
+        if not pens or not use.any():
+            continue
+        pens = [s[np.ix_(use, use)] for s in pens]
+        values, vectors = np.linalg.eigh(sum(s / max(np.linalg.norm(s), 1e-300) for s in pens))
+        reach = vectors[:, values > 1e-9 * max(values.max(initial=0), 1e-300)]
+        total += np.linalg.slogdet(sum(w * reach.T @ s @ reach for w, s in zip(lam[t.name], pens)))[1]
+        rank += reach.shape[1]
+    return float(total), rank
 
 
 def fit(df: DataFrame, y: str, terms: list[Term], family: str = "gamma", method: str | None = "REML",
@@ -472,9 +487,10 @@ def fit(df: DataFrame, y: str, terms: list[Term], family: str = "gamma", method:
             beta_red = np.full(q, np.nan)
             beta_red[keep] = np.linalg.solve(A, r[keep])
         else:
-            # Newton form of the same step: only the small correction goes through the
-            # normal equations, so their conditioning does not limit the precision.
+            # A Newton step with the curvature at the current coefficients: near the optimum
+            # each step doubles the number of right digits.
             cur = np.nan_to_num(prev_red)
+            A = (Z.T @ st["hess"] @ Z + S)[np.ix_(keep, keep)]
             rhs = (Z.T @ st["score"] - S @ cur)[keep]
             beta_red = np.full(q, np.nan)
             beta_red[keep] = cur[keep] + np.linalg.solve(A, rhs)
@@ -585,8 +601,7 @@ def _select_lambdas(G, r, ztz, n, terms, penal, red_idx, keep, lam, method):
 
     def score(lm):
         S = _penalty(q, terms, penal, red_idx, lm)
-        ld, rk = _logdet_plus(S[np.ix_(keep, keep)])
-        return _criterion(G, r, ztz, n, S, keep, method, (ld, rk))
+        return _criterion(G, r, ztz, n, S, keep, method, _penalty_logdet(terms, penal, red_idx, keep, lm))
 
     for _ in range(3):
         for name, j in free:

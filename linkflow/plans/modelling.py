@@ -71,6 +71,18 @@ def direction_counts(t: Tables) -> DataFrame:
         "trp_id", "with_metering", "year", "adt", "se_mean")
 
 
+def with_counts(links: DataFrame, counts: DataFrame) -> DataFrame:
+    """Tidy rows with the counts of their counter in the same direction, and nulls where there are none.
+
+    Most links have no counter. Their id takes the place of the missing one in the join, which spreads
+    them over all tasks and matches nothing."""
+    place = F.coalesce(_c("trp_id"), F.concat(F.lit("without counter "), _c("doc_id")))
+    found = counts.withColumnsRenamed({"trp_id": "__trp", "with_metering": "__with"})
+    return (links.withColumn("__place", place)
+            .join(found, (F.col("__place") == F.col("__trp")) & (_c("with_metering") == F.col("__with")), "left")
+            .drop("__place", "__trp", "__with"))
+
+
 def holdout_counters(t: Tables, n: int = HOLDOUT_N, seed: int = HOLDOUT_SEED) -> DataFrame:
     """``n`` counters with heading-matched counts, chosen by a seeded hash."""
     return O.sample_groups(direction_counts(t), "trp_id", n, seed)
@@ -79,8 +91,7 @@ def holdout_counters(t: Tables, n: int = HOLDOUT_N, seed: int = HOLDOUT_SEED) ->
 def training_rows(t: Tables, holdout: DataFrame) -> DataFrame:
     """Every tidy row with the counts (all years) of its counter when that counter is not held out."""
     counts = direction_counts(t).join(holdout, "trp_id", "left_anti")
-    return (tidy(t.link_docs).join(counts, ["trp_id", "with_metering"], "left")
-            .withColumn("adt", F.nullif(_c("adt"), F.lit(0))))
+    return with_counts(tidy(t.link_docs), counts).withColumn("adt", F.nullif(_c("adt"), F.lit(0)))
 
 
 def test_rows(t: Tables, holdout: DataFrame, year: int = TEST_YEAR) -> DataFrame:
@@ -105,14 +116,13 @@ def _levels(df: DataFrame, col: str) -> list:
 def glm_terms(rows: DataFrame, county: bool = False) -> tuple[list[M.Term], dict]:
     """Intercept, treatment-coded factors (chosen reference levels), numerics and their product."""
     terms = [M.intercept()]
-    levels = {}
+    names = [*FACTORS, *(["county"] if county else [])]
+    found = rows.agg(*[F.array_sort(F.collect_set(f)).alias(f) for f in names]).first()
+    levels = {f: found[f] for f in names}
     for f, ref in FACTORS.items():
-        lv = _levels(rows, f)
-        levels[f] = lv
-        terms.append(M.factor(f, lv, ref))
+        terms.append(M.factor(f, levels[f], ref))
     if county:
-        lv = _levels(rows, "county")
-        levels["county"] = lv
+        lv = levels["county"]
         terms.append(M.factor("county", lv, "30" if "30" in lv else (lv[0] if lv else None)))
     terms += [M.numeric("log_length_km"), M.numeric("urban_ratio"), M.product("log_length_km", "urban_ratio")]
     return terms, levels
@@ -197,7 +207,7 @@ def links_with_latest_aadt(spark: SparkSession, root: str) -> DataFrame:
     """Every tidy link with the latest count of its primary counter in the same direction."""
     t = Tables(spark, root)
     latest = latest_counts(direction_counts(t))
-    return (tidy(t.link_docs).join(latest, ["trp_id", "with_metering"], "left")
+    return (with_counts(tidy(t.link_docs), latest)
             .select("doc_id", "county", "trp_id", "with_metering", "year", "adt", "se_mean"))
 
 
@@ -331,7 +341,7 @@ def predict_all_links(spark: SparkSession, root: str, year: int = TEST_YEAR) ->
     fit, levels = tm.glm()
     obs = (direction_counts(tm.t).where(_c("year") == year)
            .select("trp_id", "with_metering", F.nullif(_c("adt"), F.lit(0)).alias("observed")))
-    rows = tidy(tm.t.link_docs).withColumn("year", F.lit(year)).join(obs, ["trp_id", "with_metering"], "left")
+    rows = with_counts(tidy(tm.t.link_docs), obs).withColumn("year", F.lit(year))
     p = predict(fit, levels, rows)
     return p.select("doc_id", "county", "observed", "predicted",
                     F.coalesce(_c("observed").cast("long"), _c("predicted")).alias("aadt"),

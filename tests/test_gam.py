@@ -56,3 +56,13 @@ def test_thin_plate_smooth_fits_a_plane_exactly(spark, data):
     fit = M.fit(plane, "y", [M.intercept(), t], family="gaussian", method="REML")
     want = np.array([r[0] for r in plane.select("y").collect()])
     assert np.allclose(_fitted(spark, fit, plane), want, atol=1e-6)
+
+
+def test_smooths_without_effect_become_straight_beside_one_that_bends(spark):
+    rng = np.random.default_rng(5)
+    x, u, v = rng.uniform(0, 1, (3, 800))
+    y = np.sin(9 * x) + rng.normal(0, 0.3, 800)
+    df = spark.createDataFrame([tuple(map(float, r)) for r in zip(x, u, v, y)], "x double, u double, v double, y double")
+    fit = M.fit(df, "y", [M.intercept(), *[M.smooth(c, 0.0, 1.0, k=12) for c in "xuv"]], family="gaussian", method="REML")
+    assert 5 < fit.term_edf["s(x)"] < 10
+    assert fit.term_edf["s(u)"] < 2.5 and fit.term_edf["s(v)"] < 2.5
