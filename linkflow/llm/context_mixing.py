@@ -227,7 +227,8 @@ class Counts:
         return np.where(self.keys[place] == values, self.n[place], 0)[at]
 
 
-_SCORED = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
+_SCORED = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()),
+                     ("rare", pa.list_(pa.struct([("token", pa.int64()), ("said", pa.float64())])))])
 
 
 def _score(shared):
@@ -247,13 +248,14 @@ def _score(shared):
         rare = (n == 0) if counts.least > 1 else np.zeros(len(n), bool)
         cut = np.append(0, np.cumsum(rare))[first].astype(np.int32)
         sums = [pa.array(np.add.reduceat(x, first[:-1])) for x in ((n > 0).astype(np.int64), log10, both)]
-        return pa.StructArray.from_arrays([pa.array(np.diff(first)), *sums, pa.ListArray.from_arrays(pa.array(cut), pa.array(hashes[rare].view(np.int64)))], fields=list(_SCORED))
+        left = pa.StructArray.from_arrays([pa.array(hashes[rare].view(np.int64)), pa.array(said[rare])], ["token", "said"])
+        return pa.StructArray.from_arrays([pa.array(np.diff(first)), *sums, pa.ListArray.from_arrays(pa.array(cut), left)], fields=list(_SCORED))
 
     def score(texts: pa.Array) -> pa.Array:
         parts = [some(texts.slice(a, b - a)) for a, b in blocks(utf8(texts)[1], 4 << 20)]  # to bound memory
         return pa.concat_arrays(parts) if parts else pa.array([], _SCORED)
 
-    return F.arrow_udf(score, "struct<n_tokens: long, n_known: long, base: double, score: double, rare: array<long>>")
+    return F.arrow_udf(score, "struct<n_tokens: long, n_known: long, base: double, score: double, rare: array<struct<token: long, said: double>>>")
 
 
 def score(docs: DataFrame, text: str, counts: DataFrame, mixer: Mixer, most: int = 1 << 21) -> tuple[DataFrame, Counts]:
@@ -261,19 +263,22 @@ def score(docs: DataFrame, text: str, counts: DataFrame, mixer: Mixer, most: int
 
     base_score is the log10 probability by word counts alone, with one added to each count; score is
     the model's. ``counts`` is a written table (see ``count_tokens``). The counts of up to ``most`` of its
-    most frequent tokens are broadcast; those of all others are joined by token and summed by text. Null
-    texts are empty, and have only an end.
+    most frequent tokens are broadcast; those of all others are joined by token, mixed with what the
+    token's bits say, and summed by text. Null texts are empty, and have only an end.
     """
     held = Counts(counts, most)
     found = docs.withColumns({"scored": _score(docs.sparkSession.sparkContext.broadcast((held, mixer)))(F.col(text)), "bytes": F.coalesce(F.octet_length(text), F.lit(0))}).drop(text)
-    plain = {"n_tokens": F.col("scored.n_tokens"), "n_known": F.col("scored.n_known"), "base_score": F.col("scored.base"), "score": F.col("scored.score"),
-             "bits_per_byte": -F.col("scored.score") / F.log10(F.lit(2.0)) / F.greatest(F.col("bytes"), F.lit(1))}
+    add = lambda base, score, known: {
+        "n_tokens": F.col("scored.n_tokens"), "n_known": F.col("scored.n_known") + known, "base_score": F.col("scored.base") + base, "score": F.col("scored.score") + score,
+        "bits_per_byte": -(F.col("scored.score") + score) / F.log10(F.lit(2.0)) / F.greatest(F.col("bytes"), F.lit(1))}
     if held.least == 1:
-        return found.withColumns(plain).drop("scored", "bytes"), held
+        return found.withColumns(add(F.lit(0.0), F.lit(0.0), F.lit(0))).drop("scored", "bytes"), held
     found = Scratch(docs.sparkSession, "scores").write(found.withColumn("row", F.monotonically_increasing_id()), "scores")
-    more = (found.select("row", F.explode("scored.rare").alias("token")).groupBy("row", "token").agg(F.count(F.lit(1)).alias("times"))
-            .join(counts.where(F.col("n") < held.least), "token").groupBy("row")
-            .agg(F.sum("times").alias("known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("gain")))
-    plain["n_known"] += F.coalesce("known", F.lit(0))
-    plain["base_score"] += F.coalesce("gain", F.lit(0.0))
-    return found.join(more, "row", "left").withColumns(plain).drop("scored", "bytes", "row", "known", "gain"), held
+    # these tokens were scored as if they had never occurred: add what their counts change
+    bits, unit = F.exp("rare.said"), F.lit(1 / (held.total + held.distinct + 1))
+    more = (found.select("row", F.explode("scored.rare").alias("rare"))
+            .join(counts.where(F.col("n") < held.least), F.col("rare.token") == F.col("token")).groupBy("row")
+            .agg(F.count(F.lit(1)).alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("base_gain"),
+                 F.sum(F.log10((bits + (F.col("n") + 1) * unit) / (bits + unit))).alias("gain")))
+    gains = add(F.coalesce("base_gain", F.lit(0.0)), F.coalesce("gain", F.lit(0.0)), F.coalesce("known", F.lit(0)))
+    return found.join(more, "row", "left").withColumns(gains).drop("scored", "bytes", "row", "known", "base_gain", "gain"), held

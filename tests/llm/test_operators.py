@@ -205,6 +205,7 @@ def test_word_counts_and_model_scores(spark):
     model = context_mixing.train(docs, "text")
     split = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), None]
     n = Counter(w for _, t in rows for w in split(t))
+    whole = {}
     for most in (1 << 20, 20):  # all counts broadcast, or most of them joined
         scored, held = context_mixing.score(docs, "text", counts, model, most)
         assert held.total == sum(n.values())
@@ -212,7 +213,9 @@ def test_word_counts_and_model_scores(spark):
             words = split(rows[r.id][1])
             assert (r.n_tokens, r.n_known) == (len(words), len(words))
             assert math.isclose(r.base_score, sum(math.log10((n[w] + 1) / (sum(n.values()) + len(n) + 1)) for w in words), rel_tol=1e-9)
-            assert r.score < 0 and r.score >= r.base_score - len(words) * math.log10(2) - 1e-6 or most == 20
+            assert r.score < 0 and r.score >= r.base_score - len(words) * math.log10(2) - 1e-6
+            score, bits = whole.setdefault(r.id, (r.score, r.bits_per_byte))
+            assert math.isclose(r.score, score, rel_tol=1e-9) and math.isclose(r.bits_per_byte, bits, rel_tol=1e-9)
 
 
 def test_strict_patterns_and_added_spans(spark):
