@@ -3,8 +3,8 @@
 A text is a sequence of words and an end. Bytes are coded in bits by a Huffman tree. For each bit
 several predictors look up what has followed their context, the last few bytes, in hashed tables.
 Their log odds are added with weights that depend on how many of them know their context; the sum is
-then corrected by how often such sums were right. Weights and corrections are learned online, block by
-block. A word's probability is the mean of what its bits say and of how often it occurs in the corpus.
+then corrected by how often such sums were right. The tables count all training texts and grow with
+them. Weights and corrections are learned online, block by block, by several tasks. A word's probability is the mean of what its bits say and of how often it occurs in the corpus.
 """
 
 import heapq
@@ -19,7 +19,10 @@ from linkflow.session import Scratch
 
 ORDERS = (1, 2, 3, 4, 6)
 _PAD = b"\n" * max(ORDERS)
-_BITS = 18
+#: Each order's table has at least this many slots, and one for so many bytes of training text.
+_LEAST_BITS = 18
+_BYTES_A_SLOT = 192
+_CHUNK = 1 << 16
 _BLOCK = 1 << 15
 #: The hash that stands for the end of a text among the hashes of words.
 END = mix(np.array([0xE0D], np.uint64))[:1]
@@ -80,7 +83,7 @@ class Mixer:
     """The trained model: the code, the predictors' log odds, weights by gate, and corrections."""
 
     def __init__(self, code, odds: np.ndarray):
-        self.code, self.odds = code, odds
+        self.code, self.odds, self.bits = code, odds, (len(odds) // len(ORDERS)).bit_length() - 1
         self.weights = np.full((len(ORDERS) + 1, len(ORDERS)), 0.35)
         plain = 1 / (1 + np.exp(-np.arange(-16, 17) / 2))
         self.right = 20 * np.stack((plain, np.ones(33)), 1)[None].repeat(len(ORDERS) + 1, 0)  # times turn 1 came, and all
@@ -88,14 +91,14 @@ class Mixer:
     def predict(self, data: np.ndarray, at: np.ndarray):
         """For the bytes of ``data`` at places ``at``: the turn of each bit, the bits' inputs, gates and
         probabilities of turn 1, and each byte's first bit."""
-        slots, turns, first = bit_slots(data, at, self.code)
-        inputs = self.odds[slots]
+        slots, turns, first = bit_slots(data, at, self.code, self.bits)
+        inputs = self.odds.take(slots)
         gate = (inputs != 0).sum(0)
         z = np.einsum("ki,ik->i", inputs, self.weights[gate])
         level = np.clip(np.rint(z * 2).astype(np.int64) + 16, 0, 32)
         plain = 1 / (1 + np.exp(-np.clip(z, -12, 12)))
-        ones, all_ = np.moveaxis(self.right[gate, level], -1, 0)
-        return turns, inputs, gate, level, plain, (plain + ones / all_) / 2, first
+        right = (self.right[..., 0] / self.right[..., 1]).ravel().take(gate * 33 + level)
+        return turns, inputs, gate, level, plain, (plain + right) / 2, first
 
     def log_probabilities(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Log probabilities of the bytes at ``at``. They depend on the longest context only, so a byte that
@@ -103,12 +106,21 @@ class Mixer:
         key = np.zeros(len(at), np.uint64)
         for back in range(max(ORDERS), -1, -1):
             key = (key << np.uint64(8)) | data[at - back]
-        _, one, same = np.unique(key, return_index=True, return_inverse=True)
+        # sorted by hash and place in one number; where hashes of other keys are equal, a key may be worked out again
+        low = np.uint64((1 << len(at).bit_length()) - 1)
+        order = mix(key) & ~low | np.arange(len(at), dtype=np.uint64)
+        order.sort()
+        order = (order & low).astype(np.int64)
+        key = key[order]
+        new = np.append(True, key[1:] != key[:-1])
+        one = order[new]
         out = np.empty(len(one))
         for a in range(0, len(one), _BLOCK):
             turns, _, _, _, _, p, bits = self.predict(data, at[one[a:a + _BLOCK]])
             out[a:a + _BLOCK] = np.add.reduceat(np.log(np.where(turns == 1, p, 1 - p)), bits[:-1])
-        return out[same]
+        each = np.empty(len(at))
+        each[order] = out[np.cumsum(new) - 1]
+        return each
 
     def learn(self, data: np.ndarray, at: np.ndarray, rate: float = 0.02) -> None:
         turns, inputs, gate, level, plain, _, _ = self.predict(data, at)
@@ -116,28 +128,49 @@ class Mixer:
         n = np.maximum(np.bincount(gate, minlength=len(self.weights)), 50)
         for k, x in enumerate(inputs):
             self.weights[:, k] += np.bincount(gate, error * x, len(self.weights)) / n * 10
-        np.add.at(self.right, (gate, level), np.stack((turns, np.ones(len(turns))), 1))
+        for of, came in enumerate((turns, None)):
+            self.right[..., of] += np.bincount(gate * 33 + level, came, self.right[..., of].size).reshape(-1, 33)
 
 
-def bit_slots(data: np.ndarray, at: np.ndarray, code) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each predictor keeps the context of each bit, each bit's turn, and each byte's first bit."""
+def bit_slots(data: np.ndarray, at: np.ndarray, code, bits: int, orders: tuple[int, ...] = ORDERS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the predictors of ``orders`` keep the context of each bit, each bit's turn, and each byte's
+    first bit. A predictor's table has 2 ** ``bits`` slots."""
     nodes, turns, lengths = code
     n = lengths[data[at]]
     first = np.append(0, np.cumsum(n))
     j = np.arange(first[-1]) - np.repeat(first[:-1], n)
     value = np.repeat(data[at], n)
     node = (nodes[value, j] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    slots = np.empty((len(ORDERS), first[-1]), np.int64)
+    slots = np.empty((len(orders), first[-1]), np.int64)
     context = np.zeros(len(at), np.uint64)
-    for back in range(1, max(ORDERS) + 1):
+    for back in range(1, max(orders) + 1):
         context = (context + data[at - back] + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
-        if back in ORDERS:
-            k = ORDERS.index(back)
+        if back in orders:
             mixed = np.repeat(context ^ (context >> np.uint64(32)), n) + node
-            slots[k] = ((mixed * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - _BITS)).astype(np.int64) + (k << _BITS)
+            slots[orders.index(back)] = ((mixed * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - bits)).astype(np.int64) + (ORDERS.index(back) << bits)
     return slots, turns[value, j], first
 
 
+def add_contexts(counts: np.ndarray, data: np.ndarray, at: np.ndarray, code, bits: int) -> None:
+    """Add the turns of the bytes at ``at`` to ``counts`` (all slots for turn 0, then all for turn 1).
+
+    Bytes are sorted with their contexts, the nearest byte first, so that equal ones are neighbours at
+    every order and are worked out once."""
+    key = np.zeros(len(at), np.dtype("<u8"))
+    for back in range(max(ORDERS) + 1):
+        key |= data[at - back].astype(np.uint64) << np.uint64(56 - 8 * back)
+    key.sort()
+    times = np.ones(len(key), counts.dtype)
+    for order in reversed(ORDERS):
+        short = key >> np.uint64(56 - 8 * order)
+        new = np.flatnonzero(np.append(True, short[1:] != short[:-1]))
+        key, times = key[new], np.add.reduceat(times, new, dtype=times.dtype)
+        for a in range(0, len(key), _BLOCK):
+            some = key[a:a + _BLOCK]  # in memory, a key is its context and then its byte
+            slots, turns, first = bit_slots(some.view(np.uint8), np.arange(7, 8 * len(some), 8), code, bits, (order,))
+            np.add.at(counts, slots[0] + turns.astype(np.int64) * (len(ORDERS) << bits), np.repeat(times[a:a + _BLOCK], np.diff(first)))
+
+
 def _streams(texts: pa.Array, size: int):
     """Blocks of neighbouring texts, or pieces of one: bytes with the context before each text, and the
     places of those to score. Words are followed by a space, and each text's end is a line feed."""
@@ -157,52 +190,112 @@ def _streams(texts: pa.Array, size: int):
         yield np.frombuffer(b"".join(parts), np.uint8), np.concatenate(places)
 
 
-def train(docs: DataFrame, text: str, max_rows: int = 20_000) -> Mixer:
-    """Train the bit predictors on a sample of about ``max_rows`` texts chosen by hash (all if there are
-    fewer), and how to mix them on another sixteenth as large."""
-    rows = docs.select(F.col(text).alias("text")).where("text is not null")
-    n = max(rows.count(), 1)
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    rows = rows.withColumn("draw", draw).where(F.col("draw") < int(min(1.0, max_rows / n) * (1 << 30)))
-    rows = Scratch(docs.sparkSession, "sample").write(rows.repartition(12, "draw").withColumn("mixing", F.col("draw") % 17 == 0).drop("draw"), "sample")
-    first, second = rows.where("not mixing").select("text"), rows.where("mixing").select("text")
-
-    def sums(batches, code=None):
-        counts = np.zeros((2, len(ORDERS) << _BITS if code else 256), np.int64)
+def _byte_counts(rows: DataFrame) -> np.ndarray:
+    """How often each byte value occurs in all texts, as they are coded."""
+
+    def count(batches):
+        n = np.zeros(256, np.int64)
         for batch in batches:
-            for data, at in _streams(batch.column(0), _BLOCK):
-                if code:
-                    slots, turns, _ = bit_slots(data, at, code)
-                    for turn in (0, 1):
-                        np.add.at(counts[turn], slots[:, turns == turn].ravel(), 1)
-                else:
-                    counts[0] += np.bincount(data[at], minlength=256)
-        seen = np.flatnonzero(counts.any(0))
-        yield pa.record_batch([pa.array(seen), pa.array(counts[0][seen]), pa.array(counts[1][seen])], ["slot", "a", "b"])
-
-    def gather(code=None) -> np.ndarray:
-        got = first.mapInArrow(lambda batches: sums(batches, code), "slot long, a long, b long").groupBy("slot").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).toArrow()
-        out = np.zeros((2, len(ORDERS) << _BITS if code else 256))
-        out[:, got["slot"].to_numpy()] = got["a"].to_numpy(), got["b"].to_numpy()
-        return out
-
-    code = huffman(gather()[0])
-    zero, one = gather(code)
-    mixer = Mixer(code, np.where(zero + one > 0, np.log((one + 0.3) / (zero + 0.3)), 0).astype(np.float32))
+            data = utf8(batch.column(0))[0]
+            for a in range(0, len(data), 1 << 20):
+                n += np.bincount(data[a:a + (1 << 20)], minlength=256)
+            n[10] += batch.num_rows
+        yield pa.record_batch([pa.array(np.arange(256)), pa.array(n)], ["byte", "n"])
+
+    out = np.zeros(256, np.int64)
+    for byte, n in rows.mapInArrow(count, "byte long, n long").groupBy("byte").agg(F.sum("n")).collect():
+        out[byte + 32 if 65 <= byte <= 90 else byte] += n
+    return out
+
+
+_COUNTS = "chunk long, seen binary, zero binary, one binary"
+
+
+def _packed(chunk: int, zero: np.ndarray, one: np.ndarray) -> pa.RecordBatch:
+    """A chunk of the tables as a row: the slots seen, and how often each turn came, in as few bytes as they need."""
+    seen = np.flatnonzero((zero != 0) | (one != 0))
+    parts = (seen.astype(np.uint16), *(x[seen].astype(np.min_scalar_type(int(x.max()))) for x in (zero, one)))
+    return pa.record_batch([pa.array([chunk]), *(pa.array([x.tobytes()], pa.binary()) for x in parts)], ["chunk", "seen", "zero", "one"])
+
+
+def _unpacked(table: pa.Table):
+    """Of each row the chunk, the slots seen, and the counts of both turns."""
+    for chunk, seen, *turns in zip(*(table[c] for c in ("chunk", "seen", "zero", "one")), strict=True):
+        slots = np.frombuffer(seen.as_buffer(), np.uint16)
+        yield chunk.as_py(), slots, *(np.frombuffer(x.as_buffer(), f"u{x.as_buffer().size // len(slots)}") for x in turns)
+
+
+def _context_counts(rows: DataFrame, code, bits: int) -> DataFrame:
+    """Each task's counts of bit contexts, a row for each chunk of the tables."""
+
+    def count(batches):
+        size = len(ORDERS) << bits
+        counts = np.zeros(2 * size, np.uint32)
+        for batch in batches:
+            for data, at in _streams(batch.column(0), 4 << 20):
+                add_contexts(counts, data, at, code, bits)
+        for a in range(0, size, _CHUNK):
+            zero, one = counts[a:a + _CHUNK], counts[size + a:size + a + _CHUNK]
+            if zero.any() or one.any():
+                yield _packed(a // _CHUNK, zero, one)
+
+    return rows.mapInArrow(count, _COUNTS)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    """The sums of all tasks' counts by chunk."""
+
+    def merge(table: pa.Table) -> pa.Table:
+        n = np.zeros((2, _CHUNK), np.int64)
+        for chunk, seen, zero, one in _unpacked(table):
+            n[0, seen] += zero
+            n[1, seen] += one
+        return pa.Table.from_batches([_packed(chunk, *n)])
+
+    return counts.groupBy("chunk").applyInArrow(merge, _COUNTS)
+
+
+def _odds(summed: DataFrame, bits: int) -> np.ndarray:
+    """The log odds of turn 1 in every slot, 0 in those never seen."""
+    out = np.zeros(len(ORDERS) << bits, np.float32)
+    for chunk, seen, zero, one in _unpacked(summed.toArrow()):
+        out[chunk * _CHUNK + seen.astype(np.int64)] = np.log((one + 0.3) / (zero + 0.3))
+    return out
+
+
+def train(docs: DataFrame, text: str) -> Mixer:
+    """Train the bit predictors on all texts.
+
+    How to mix them is learned from a seventeenth of the texts, chosen by hash, while the predictors know
+    only the others; then these texts are counted too. Each task learns weights from its own texts, and
+    their mean is taken; the counts behind the corrections are added up."""
+    rows = docs.select(F.col(text).alias("text")).where("text is not null")
+    mixing = F.pmod(F.xxhash64("text"), F.lit(17)) == 0
+    first, second = rows.where(~mixing), rows.where(mixing)
+    n = _byte_counts(rows)
+    code, bits = huffman(n), max(_LEAST_BITS, int(n.sum() // _BYTES_A_SLOT).bit_length())
+    # tasks of some size, as each sends the slots that it has seen
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, int(n.sum() >> 26))
+    counts = Scratch(docs.sparkSession, "contexts").write(_summed(_context_counts(first.coalesce(tasks), code, bits)), "contexts")
+    mixer = Mixer(code, _odds(counts, bits))
     shared = docs.sparkSession.sparkContext.broadcast(mixer)
 
     def follow(batches):
-        own = Mixer(shared.value.code, shared.value.odds)
+        own, n = Mixer(shared.value.code, shared.value.odds), 0
+        start = own.right.copy()
         for batch in batches:
             for data, at in _streams(batch.column(0), _BLOCK):
+                n += len(at)
                 for a in range(0, len(at), 2048):
                     own.learn(data, at[a:a + 2048])
-        yield pa.record_batch([pa.array([own.weights.tobytes()]), pa.array([own.right.tobytes()])], ["weights", "right"])
-
-    got = second.coalesce(1).mapInArrow(follow, "weights binary, right binary").first()
-    if got:
-        mixer.weights = np.frombuffer(got["weights"]).reshape(mixer.weights.shape)
-        mixer.right = np.frombuffer(got["right"]).reshape(mixer.right.shape)
+        if n:
+            yield pa.record_batch([pa.array([n]), pa.array([own.weights.tobytes()]), pa.array([(own.right - start).tobytes()])], ["n", "weights", "right"])
+
+    learned = second.coalesce(tasks).mapInArrow(follow, "n long, weights binary, right binary").collect()
+    if learned:
+        mixer.weights = np.average([np.frombuffer(x.weights).reshape(mixer.weights.shape) for x in learned], 0, [x.n for x in learned])
+        mixer.right += sum(np.frombuffer(x.right).reshape(mixer.right.shape) for x in learned)
+    mixer.odds = _odds(_summed(counts.union(_context_counts(second.coalesce(tasks), code, bits))), bits)
     return mixer
 
 
@@ -237,7 +330,7 @@ def _score(shared):
         hashes, first = tokens(texts)
         n = counts.of(hashes)
         said, done = np.zeros(len(hashes)), 0  # log probabilities of tokens by their bits
-        for data, at in _streams(texts, 2 << 20):
+        for data, at in _streams(texts, 4 << 20):
             each = mixer.log_probabilities(data, at)
             ends = (data[at] == 32) | (data[at] == 10)
             token = np.cumsum(ends) - ends

@@ -9,6 +9,7 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -218,6 +219,19 @@ def test_word_counts_and_model_scores(spark):
             assert math.isclose(r.score, score, rel_tol=1e-9) and math.isclose(r.bits_per_byte, bits, rel_tol=1e-9)
 
 
+def test_every_training_text_counts_in_the_bit_predictors(spark):
+    rows = texts(30_000, 6)
+    model = context_mixing.train(table(spark, list(enumerate(rows))), "text")
+    size = len(context_mixing.ORDERS) << model.bits
+    zero_one = np.zeros((2, size))
+    for data, at in context_mixing._streams(pa.array([t for t in rows if t is not None]), 1 << 15):
+        slots, turns, _ = context_mixing.bit_slots(data, at, model.code, model.bits)
+        for turn in (0, 1):
+            zero_one[turn] += np.bincount(slots[:, turns == turn].ravel(), minlength=size)
+    seen = zero_one.any(0)
+    assert np.allclose(model.odds[seen], np.log((zero_one[1] + 0.3) / (zero_one[0] + 0.3))[seen], atol=1e-5) and not model.odds[~seen].any()
+
+
 def test_strict_patterns_and_added_spans(spark):
     # all addresses and numbers are made up for this test
     rng = random.Random(5)
