@@ -113,56 +113,88 @@ def _parse(data: bytes, at: int) -> Record | str:
     return Record(at, close - at, None, fields["warc-type"], fields.get("warc-record-id"), fields.get("warc-refers-to"), fields.get("warc-target-uri"), size, digest, block)
 
 
-def _unpack(data: bytes, at: int, step: int = 1 << 16) -> tuple[bytes, int, str]:
-    """The content of the gzip member at ``at``, where it ends, and what is wrong with it."""
-    packed, parts = zlib.decompressobj(31), []
+def _unpack(data: bytes, start: int, step: int = 1 << 16) -> tuple[bytes, int, str]:
+    """The content of the gzip member at ``start``, where it ends, and what is wrong with it. Of a damaged
+    one, the content is what comes before the damage."""
+    packed, parts, at = zlib.decompressobj(31), [], start
     while not packed.eof:
         if at >= len(data):
-            return b"", at, "cut off"
+            return b"".join(parts), at, "cut off"
         try:
             parts.append(packed.decompress(data[at:at + step]))
         except zlib.error as error:
-            return b"", at, str(error)
+            # an error takes the output of its whole step along, so this step is done again byte by byte
+            packed = zlib.decompressobj(31)
+            parts = [packed.decompress(data[start:at])]
+            try:
+                for at in range(at, min(at + step, len(data))):
+                    parts.append(packed.decompress(data[at:at + 1]))
+            except zlib.error:
+                pass
+            return b"".join(parts), at, str(error)
         at = min(at + step, len(data))
     return b"".join(parts), at - len(packed.unused_data), ""
 
 
+def _search(text: bytes) -> Iterator[Record]:
+    """The valid records of a member's content, and the gaps between them."""
+    at, gap, problem = 0, 0, ""
+    while at < len(text):
+        one = _parse(text, at)
+        if isinstance(one, str):
+            problem = problem or one
+            after = _VERSION.search(text, at + 1)
+            at = after.start() if after else len(text)
+            continue
+        if gap < at:
+            yield Record(gap, at - gap, problem)
+        yield one
+        at = gap = at + one.length
+        problem = ""
+    if gap < at:
+        yield Record(gap, at - gap, problem)
+
+
+def _member(data: bytes, at: int) -> tuple[list[Record], int, str]:
+    """Records and gaps in the gzip member at ``at`` if any record is valid, where to read on, and what is wrong."""
+    text, end, wrong = _unpack(data, at)
+    found = list(_search(text))
+    if all(r.problem for r in found):
+        return [], at + 1 if wrong else end, wrong or (found[0].problem if found else "")
+    if wrong:
+        if found[-1].problem:
+            found.pop()  # part of the gap that follows
+        # the next member may start anywhere after the bytes that hold the last valid record
+        packed = zlib.decompressobj(31)
+        packed.decompress(data[at:end], found[-1].offset + found[-1].length)
+        end -= len(packed.unconsumed_tail)
+    return [r._replace(offset=at, length=end - at) for r in found], end, wrong
+
+
 def salvage(data: bytes) -> Iterator[Record]:
     """All valid records of an archive, plain or with gzip members, and the gaps between them.
 
     Where a check fails, reading goes on at the next version line or gzip member that holds a valid
-    record; the bytes passed over are one gap with the first problem met.
+    record; the bytes passed over are one gap with the first problem met. The content of a gzip member
+    is searched in the same way, up to where it is damaged; its records and gaps have the member's place.
     """
     at, gap, problem = 0, 0, ""
     while at < len(data):
-        found: list[Record] = []
         if data.startswith(b"\x1f\x8b\x08", at):
-            text, end, wrong = _unpack(data, at)
-            inner = 0
-            while not wrong and inner < len(text):
-                one = _parse(text, inner)
-                if isinstance(one, str):
-                    wrong = one
-                else:
-                    found.append(one._replace(offset=at, length=end - at))
-                    inner += one.length
+            found, end, wrong = _member(data, at)
         else:
             one = _parse(data, at)
-            wrong = one if isinstance(one, str) else ""
-            if not wrong:
-                found, end = [one], at + one.length
-        if wrong:
-            problem = problem or wrong
-            after = _START.search(data, at + 1)
-            at = after.start() if after else len(data)
-            if at < len(data):
-                continue
-            end = at
-        if gap < at:
-            yield Record(gap, at - gap, problem)
-        yield from found if not wrong else ()
-        at = gap = end
-        problem = ""
+            found, end, wrong = ([], at + 1, one) if isinstance(one, str) else ([one], at + one.length, "")
+        if found or not wrong:
+            if gap < at:
+                yield Record(gap, at - gap, problem)
+            yield from found
+            gap, problem = end, ""
+        problem = problem or wrong
+        after = _START.search(data, end) if wrong else None
+        at = after.start() if after else len(data) if wrong else end
+    if gap < at:
+        yield Record(gap, at - gap, problem)
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:

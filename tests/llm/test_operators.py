@@ -42,6 +42,23 @@ def test_damaged_archives_give_all_whole_records():
     assert list(warc.salvage(b"")) == []
 
 
+def test_records_around_damage_in_one_gzip_stream():
+    # the records and the damage are made up for this test
+    rng = random.Random(4)
+    bodies = [rng.randbytes(3000) for _ in range(60)]
+    records = [b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n" % len(b) + b + b"\r\n\r\n" for b in bodies]
+    valid = lambda data: [r.payload for r in warc.salvage(data) if not r.problem]
+    bad = gzip.compress(b"".join([*records[:20], records[20][:-50], *records[21:]]))
+    assert valid(bad) == bodies[:20] + bodies[21:] and sum(bool(r.problem) for r in warc.salvage(bad)) == 1
+    for level in (0, 9):  # stored as they are, or packed
+        whole = gzip.compress(b"".join(records), level)
+        cut = whole[:len(whole) // 2]
+        assert valid(cut) == bodies[:len(valid(cut))] and len(valid(cut)) >= 28
+        assert valid(cut + gzip.compress(records[0])) == [*valid(cut), bodies[0]]
+        assert [bool(r.problem) for r in warc.salvage(cut)][-2:] == [False, True]
+    assert valid(whole[:-8] + bytes(8)) == bodies
+
+
 def test_archives_round_trip(spark):
     long = "é" * 80
     pages = [(3, "u", long), (1, None, long), (2, "a b", long), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (None, "u", long), (7, "u", "WARC/1.1\r\n\r\n" * 20)]
