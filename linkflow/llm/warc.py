@@ -83,11 +83,12 @@ def _parse(data: bytes, at: int) -> Record | str:
     if not end:
         return "header without end"
     fields = {}
-    for line in data[version.end():end.start()].decode("utf-8", "replace").splitlines():
+    # other line breaks of Unicode may be part of a value
+    for line in filter(None, re.split(r"\r?\n", data[version.end():end.start()].decode("utf-8", "replace"))):
         key, colon, value = line.partition(":")
         if not colon:
             return "malformed header"
-        fields[key.strip().lower()] = value.strip()
+        fields[key.strip(" \t").lower()] = value.strip(" \t")
     if not fields.get("content-length", "").isdecimal() or "warc-type" not in fields:
         return "header without type or length"
     stop = end.end() + int(fields["content-length"])

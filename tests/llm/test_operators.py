@@ -61,12 +61,14 @@ def test_records_around_damage_in_one_gzip_stream():
 
 def test_archives_round_trip(spark):
     long = "é" * 80
-    pages = [(3, "u", long), (1, None, long), (2, "a b", long), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (None, "u", long), (7, "u", "WARC/1.1\r\n\r\n" * 20)]
+    pages = [(3, "u", long), (1, None, long), (2, "a b", long), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (None, "u", long), (7, "u", "WARC/1.1\r\n\r\n" * 20),
+             (8, "http://a/\x85b\u2028c\u2029", "line breaks in the address")]
     path = f"{Scratch(spark, 'test').base}/archives"
     warc.write_archives(table(spark, pages, "page_id long, url string, html string"), path, "page_id", "url", "html")
     got = warc.read_archives(spark, path).collect()
-    assert not any(r.problem for r in got)
+    assert not any(r.problem for r in got) and len(got) == len(pages)
     by_id = {r.record_id: r for r in got}
+    assert by_id["<urn:page:8>"].target_uri == pages[-1][1]
     for i, _, html in pages:
         r, data = by_id[f"<urn:page:{'' if i is None else i}>"], (html or "").encode()
         assert (r.payload_bytes, r.payload_digest) == (len(data), hashlib.sha256(data).hexdigest())
