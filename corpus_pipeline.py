@@ -7,6 +7,7 @@ adds how much of each document to take. A stage's result is written before the n
 Without rows, every stage returns none. Repeated rows count as copies.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,9 @@ def _mark() -> Column:
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose language can't be told: null texts and those without letters."""
     found = _free(docs, "found")
-    model = language.train(docs, "text", "lang")
+    labels, matrix = language.train(docs.where(F.col("lang").cast("string") != language.UNKNOWN), "text", "lang")
+    # without labels, all texts with letters count as one language
+    model = (labels, matrix) if labels else (["any"], np.zeros((len(matrix), 1)))
     return docs.withColumn(found, language.identify(docs, "text", model)).where(F.col(found)["lang"] != language.UNKNOWN).drop(found)
 
 

@@ -7,6 +7,14 @@ from linkflow.session import Scratch
 from tests.llm.test_operators import texts
 
 
+def test_missing_and_unknown_labels_drop_no_clean_document(spark):
+    body = [t for t in texts(40, 60, 3)[:40] if t.strip()]
+    for labels in ([None], ["und"], ["en", "und", None]):
+        rows = [(i, t, labels[i % len(labels)]) for i, t in enumerate([*body, None, "123", ""])]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+        assert sorted(r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()) == list(range(len(body)))
+
+
 def test_stages_keep_one_of_each_clean_document(spark):
     scratch = Scratch(spark, "test")
     body = [t for t in texts(60, 200, 9)[:60] if t.count(" ") > 60]
