@@ -1,10 +1,13 @@
 """What each operator finds in the tables of a corpus: one function (spark, root) for each, where
 ``root`` holds documents, pages, labels and benchmark as Parquet."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkflow.llm import context_mixing, decontaminate, exact_dedup, language, mixing, pii, quality, repeats, simhash, warc
+from linkflow.llm import (context_mixing, decontaminate, exact_dedup, hard_negatives, language, minhash, mixing, pii, quality, repeats, simhash,
+                          token_alignment, warc)
 from linkflow.session import Scratch
 
 
@@ -102,3 +105,33 @@ def without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the strings of 200 bytes that occur more than once."""
     left = repeats.remove_repeats(_read(spark, root, "documents").select("doc_id", "text"), "doc_id", "text")
     return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copies_by_shingles(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest id of the documents that share at least 80 % of their pairs of words, directly or
+    through others."""
+    return (minhash.group_near_copies(_read(spark, root, "documents"), "doc_id", "text", words=2, percent=80)
+            .withColumnRenamed("id", "doc_id"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece-wise tokenizer go together in every document.
+    Their files lie in ``tokenizers``, by default the folder that TOKENIZER_DIR names."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align(F.col("text"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    docs = Scratch(spark, "tokens").write(_read(spark, root, "documents").select("doc_id", aligned.alias("found")).select("doc_id", "found.*"), "aligned")
+    strength = token_alignment.link_strength(docs, token_alignment.pair_counts(docs))
+    return (docs.select("*", F.size("pairs").cast("long").alias("n_links"), strength.alias("strength"))
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "strength.n_best", "strength.count_sum", F.col("groups").alias("groups_sha256")))
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """For every 50th vector and each of its 5 nearest of the same label, the 3 nearest of other labels
+    that score at least half and at most 95 % as high."""
+    x = F.col("embedding")
+    usable = F.col("label").isNotNull() & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = (_read(spark, root, "embeddings").where(usable)
+               .select(F.col("vec_id").alias("id"), label.cast("long").alias("label"), F.transform(x, lambda v: F.floor(256 * v.cast("double"))).alias("vector")))
+    return (hard_negatives.mine(vectors, F.col("id") % 50 == 0, positives=5, negatives=3, low=50, high=95)
+            .select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"))
