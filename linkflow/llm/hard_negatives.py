@@ -181,8 +181,8 @@ def mine(vectors: DataFrame, anchors: Column, positives: int = 5, negatives: int
                          .select("query_id", (F.col("rank") - 1).alias("window"), F.col("id").alias("positive_id"), F.col("score").alias("positive_score")), "positives")
     at = lambda i, bound, other: F.coalesce(F.max(F.when(F.col("window") == i, F.expr(bound))), F.lit(other).cast("long"))
     windows = near.groupBy(F.col("query_id").alias("id")).agg(
-        F.array(*[at(i, f"({low} * positive_score + 99) div 100", 1) for i in range(positives)]).alias("low"),
-        F.array(*[at(i, f"({high} * positive_score) div 100", 0) for i in range(positives)]).alias("high"))
+        F.array(*[at(i, f"{low} * (positive_score div 100) + ({low} * (positive_score % 100) + 99) div 100", 1) for i in range(positives)]).alias("low"),
+        F.array(*[at(i, f"{high} * (positive_score div 100) + {high} * (positive_score % 100) div 100", 0) for i in range(positives)]).alias("high"))
     found = nearest(index, queries.join(windows, "id"), negatives, same=False)
     return (found.withColumnRenamed("id", "negative_id").withColumnRenamed("score", "negative_score").join(near, ["query_id", "window"])
             .withColumnRenamed("query_id", "anchor_id").select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"))
