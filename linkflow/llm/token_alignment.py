@@ -9,6 +9,7 @@ tokens and groups links all tokens of a group.
 
 import hashlib
 import json
+from collections.abc import Callable
 from functools import cache
 from typing import NamedTuple
 
@@ -17,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkflow.llm.text import blocks, utf8
+
 _PIECE = 1 << 18
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -61,13 +64,13 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def shared_groups(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every two tokens (a, b) of one text that lie in the same group."""
-    cuts = np.intersect1d(a_ends, b_ends)
+    cuts = a_ends[_common(a_ends, b_ends)[0]]
     member = lambda ends: Rows(np.arange(len(ends) + 1), np.searchsorted(cuts, ends))
     return product(member(a_ends), member(b_ends).transposed(len(cuts)), len(b_ends))[:2]
 
 
 class Tokenizer(NamedTuple):
-    encode: object  # texts to lists of token ids
+    encode: Callable[[str], list[int]]
     bytes_of: list  # the bytes of each id
 
     @staticmethod
@@ -93,7 +96,7 @@ def _byte_level(path: str) -> Tokenizer:
     known = [b""] * (max(ranks.values()) + 1)
     for token, i in ranks.items():
         known[i] = token
-    return Tokenizer(lambda texts: [encoding.encode_ordinary(" " + text) for text in texts], known)
+    return Tokenizer(lambda text: encoding.encode_ordinary(" " + text), known)
 
 
 def _pieces(path: str) -> Tokenizer:
@@ -102,21 +105,28 @@ def _pieces(path: str) -> Tokenizer:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     known = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
              for i in range(model.get_piece_size())]
-    return Tokenizer(lambda texts: model.encode(texts, num_threads=1), known)
+    return Tokenizer(model.encode, known)
+
+
+def _common(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where two ascending arrays have the same values."""
+    at = np.minimum(np.searchsorted(b, a), max(len(b) - 1, 0))
+    i = np.flatnonzero(b[at] == a) if len(b) else np.zeros(0, np.int64)
+    return i, at[i]
 
 
 def _ending_together(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links of overlapping tokens that end at the same byte. Long texts go in pieces that end where
     tokens of both end, as no link crosses such a place."""
-    cuts = np.intersect1d(a_ends, b_ends)
+    cuts = a_ends[_common(a_ends, b_ends)[0]]
     if not len(cuts):
         return cuts, cuts
     stops = np.unique(np.append(cuts[np.searchsorted(cuts, np.arange(_PIECE, cuts[-1], _PIECE))], cuts[-1]))
     found, start, i, j = [], 0, 0, 0
     for stop in stops:
         to_i, to_j = np.searchsorted(a_ends, stop, "right"), np.searchsorted(b_ends, stop, "right")
-        a, b = a_ends[i:to_i], b_ends[j:to_j]
-        row, column, _ = overlaps(a - start, b - start)
+        a, b = a_ends[i:to_i] - start, b_ends[j:to_j] - start
+        row, column, _ = overlaps(a, b)
         same = a[row] == b[column]
         found.append((row[same] + i, column[same] + j))
         start, i, j = stop, to_i, to_j
@@ -124,34 +134,41 @@ def _ending_together(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray
 
 
 def _aligned(texts: pa.Array, a_path: str, b_path: str) -> pa.Array:
-    a, b = Tokenizer.load(a_path), Tokenizer.load(b_path)
-    sizes = [np.array([len(x) for x in t.bytes_of]) for t in (a, b)]
-    names = [np.array([str(i) for i in range(len(t.bytes_of))], object) for t in (a, b)]
-    out = []
-    for text in texts.to_pylist():
-        none = {"n_a": 0, "n_b": 0, "n_groups": 0, "pairs": [], "groups": ""}
-        if not text:
-            out.append(none)
-            continue
-        whole = b" " + text.encode()
-        tokens = [t.encode([text])[0] for t in (a, b)]
-        if any(b"".join([t.bytes_of[i] for i in ids]) != whole for t, ids in zip((a, b), tokens)):
-            out.append(none)
-            continue
-        a_ids, b_ids = (np.array(ids, np.int64) for ids in tokens)
-        a_ends, b_ends = np.cumsum(sizes[0][a_ids]), np.cumsum(sizes[1][b_ids])
+    tokenizers = Tokenizer.load(a_path), Tokenizer.load(b_path)
+    (a_size, a_comma, a_last), (b_size, b_comma, b_last) = (
+        (np.array([len(x) for x in t.bytes_of]), *(np.array([f"{i}{mark}" for i in range(len(t.bytes_of))], object) for mark in marks))
+        for t, marks in zip(tokenizers, (",|", ",;")))
+    counts, pairs, digests = [], [], []
+    for lo, hi in blocks(utf8(texts)[1]):
+        # the texts lie end to end; as both tokenizers' tokens end with a text, no link leaves it
+        tokens, lengths = ([], []), []
+        for text in texts[lo:hi].to_pylist():
+            found = [t.encode(text) if text else [] for t in tokenizers]
+            whole = b" " + text.encode() if text else b""
+            if any(b"".join([t.bytes_of[i] for i in ids]) != whole for t, ids in zip(tokenizers, found)):
+                found = [[], []]
+            for all_ids, ids in zip(tokens, found):
+                all_ids.extend(ids)
+            lengths.append([len(ids) for ids in found])
+        a, b = (np.array(ids, np.int64) for ids in tokens)
+        a_ends, b_ends = np.cumsum(a_size[a]), np.cumsum(b_size[b])
         i, j = _ending_together(a_ends, b_ends)
-        # a group's tokens of a come first, then those of b; each name is followed by its separator
-        order = np.lexsort((np.append(np.zeros(len(a_ids), np.int8), np.ones(len(b_ids), np.int8)),
-                            np.append(np.searchsorted(a_ends[i], a_ends), np.searchsorted(a_ends[i], b_ends))))
-        marks = np.full(len(order), ",", object)
-        marks[i] = "|"
-        marks[len(a_ids) + j] = ";"
-        words = np.append(names[0][a_ids], names[1][b_ids])
-        line = np.stack((words[order], marks[order]), 1).ravel()[:-1]
-        out.append({"n_a": len(a_ids), "n_b": len(b_ids), "n_groups": len(np.unique(a_ends[i])), "pairs": a_ids[i] << 32 | b_ids[j],
-                    "groups": hashlib.sha256("".join(line).encode()).hexdigest()})
-    return pa.array(out, pa.struct([("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("pairs", pa.list_(pa.int64())), ("groups", pa.string())]))
+        # in the digest a group's tokens of a come first, then those of b
+        line = np.empty(len(a) + len(b), object)
+        a_at = np.arange(len(a)) + np.append(0, j + 1)[np.searchsorted(a_ends[i], a_ends)]
+        b_at = np.arange(len(b)) + np.append(i + 1, 0)[np.searchsorted(a_ends[i], b_ends)]
+        line[a_at], line[b_at] = a_comma[a], b_comma[b]
+        line[a_at[i]], line[b_at[j]] = a_last[a[i]], b_last[b[j]]
+        ends = np.cumsum(np.append(np.zeros((1, 2), np.int64), np.array(lengths), 0), 0)
+        for start, end in zip(ends[:-1].sum(1).tolist(), ends[1:].sum(1).tolist()):
+            digests.append(hashlib.sha256("".join(line[start:end].tolist())[:-1].encode()).hexdigest() if end > start else "")
+        counts.append(np.append(np.array(lengths), np.diff(np.searchsorted(i, ends[:, 0]))[:, None], 1))
+        pairs.append(a[i] << 32 | b[j])
+    n_a, n_b, n_groups = np.concatenate([np.zeros((0, 3), np.int64), *counts]).T
+    bounds = pa.array(np.append(0, np.cumsum(n_groups)).astype(np.int32))
+    linked = pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([np.zeros(0, np.int64), *pairs])))
+    return pa.StructArray.from_arrays([pa.array(n_a), pa.array(n_b), pa.array(n_groups), linked, pa.array(digests, pa.string())],
+                                      ["n_a", "n_b", "n_groups", "pairs", "groups"])
 
 
 def align(text: Column, a_path: str, b_path: str) -> Column:
