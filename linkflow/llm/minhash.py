@@ -119,8 +119,8 @@ def _may_link(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array, percent: i
 
 
 def _open_pairs(groups: pa.Array, percent: int) -> pa.Array:
-    """Within each group of (digest, part, n, sketch), the pairs from different parts that sketches
-    can't rule out."""
+    """Within each group of (digest, part, n, sketch, home), the pairs from different parts that sketches
+    can't rule out. One of the two must be at home."""
 
     def one(group: list[dict]) -> list[tuple[int, int]]:
         out, by_width = [], {}
@@ -128,16 +128,16 @@ def _open_pairs(groups: pa.Array, percent: int) -> pa.Array:
             by_width.setdefault(len(row["sketch"]), []).append(row)
         for width, rows in by_width.items():
             read = lambda rows: (np.frombuffer(b"".join(r["sketch"] for r in rows), np.uint64).reshape(len(rows), -1),
-                                 *(np.array([r[c] for r in rows], np.int64) for c in ("n", "part", "digest")))
-            mine, n, part, digest = read(rows)
+                                 *(np.array([r[c] for r in rows], np.int64) for c in ("n", "part", "digest", "home")))
+            mine, n, part, digest, home = read(rows)
             for other in (width, 2 * width, 4 * width):
                 if other not in by_width:
                     continue
-                theirs, m, their_part, their_digest = read(by_width[other])
+                theirs, m, their_part, their_digest, their_home = read(by_width[other])
                 while theirs.shape[1] > mine.shape[1]:
                     theirs = _halved(theirs)
                 for i in range(len(rows)):
-                    near = (part[i] != their_part) & (100 * np.minimum(n[i], m) >= percent * np.maximum(n[i], m))
+                    near = (part[i] != their_part) & (home[i] | their_home > 0) & (100 * np.minimum(n[i], m) >= percent * np.maximum(n[i], m))
                     if other == width:
                         near[:i + 1] = False
                     near = np.flatnonzero(near)
@@ -171,7 +171,7 @@ def _parts(links: DataFrame) -> DataFrame:
     return connected_components(None, links, "a", "b", "digest").withColumnRenamed("component_id", "part")
 
 
-def group_near_copies(docs: DataFrame, id_: str, text: str, words: int = 5, percent: int = 80, most: int = 1000) -> DataFrame:
+def group_near_copies(docs: DataFrame, id_: str, text: str, words: int = 5, percent: int = 80, most: int = 4000) -> DataFrame:
     """Join texts whose sets of shingles of ``words`` words have ``percent`` of their elements in common.
 
     Returns id, n_shingles, component_id (the smallest id reachable through links) and kept (whether
@@ -182,7 +182,7 @@ def group_near_copies(docs: DataFrame, id_: str, text: str, words: int = 5, perc
 
     Equal sets are one row from the start. In each table, every set is tried with the smallest one
     of its group. Where that leaves a group in several parts, all its pairs from different parts are
-    compared by their sketches, in squares of ``most`` by ``most`` sets.
+    compared by their sketches, about ``most`` sets at a time.
     """
     scratch = Scratch(docs.sparkSession, "minhash")
     docs = docs.select(F.col(id_).alias("id"), F.col(text).alias("text"))
@@ -209,13 +209,16 @@ def group_near_copies(docs: DataFrame, id_: str, text: str, words: int = 5, perc
     part = scratch.write(_parts(links), "parts")
 
     placed = members.join(part, "digest", "left").withColumn("part", F.coalesce("part", "digest"))
-    split = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
+    split = (placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min_by("part", "digest").alias("main"))
+             .where("low < high").select("key", "main"))
     squares = F.ceil(F.col("size") / most).cast("int")
-    own = F.pmod(F.xxhash64("digest"), squares).cast("int")
-    cells = F.transform(F.sequence(F.lit(0), squares - 1), lambda x: F.struct(F.least(x, own), F.greatest(x, own)))
-    groups = (placed.join(split, "key", "left_semi").select("key", "digest", "part", F.explode(cells).alias("cell"))
-              .join(sets.select("digest", "n", "sketch"), "digest")
-              .groupBy("key", "cell").agg(F.collect_list(F.struct("digest", "part", "n", "sketch")).alias("group")))
+    home = (scratch.write(placed.join(split, "key"), "open")
+            .withColumn("cell", F.pmod(F.xxhash64("digest"), squares).cast("int")).withColumn("home", F.lit(True)))
+    # what is outside the main part also visits the other squares, where everything else is at home
+    away = F.array_except(F.sequence(F.lit(0), squares - 1), F.array("cell"))
+    visits = home.where((F.col("size") > most) & (F.col("part") != F.col("main"))).withColumn("cell", F.explode(away)).withColumn("home", F.lit(False))
+    groups = (home.union(visits).select("key", "digest", "part", "cell", "home").join(sets.select("digest", "n", "sketch"), "digest")
+              .groupBy("key", "cell").agg(F.collect_list(F.struct("digest", "part", "n", "sketch", "home")).alias("group")))
     open_pairs = F.arrow_udf(lambda groups: _open_pairs(groups, percent), "array<struct<a: bigint, b: bigint>>")
     more = groups.select(F.inline(open_pairs("group"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = scratch.write(more.join(tried, ["a", "b"], "left_anti"), "more")
