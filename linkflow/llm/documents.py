@@ -32,7 +32,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document go into a mix of the sources by weight."""
     sizes = (_read(spark, root, "documents")
-             .select(F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("row"), "source", mixing.word_count(F.col("text")).alias("size")))
+             .select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("row"), "source", mixing.word_count(F.col("text")).alias("size")))
     mix = mixing.mix_sources(Scratch(spark, "mixing").write(sizes, "sizes"))
     return mix.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
 

@@ -63,9 +63,9 @@ def mix_sources(sizes: DataFrame, seed: int = 0, weights=WEIGHTS, most: int = 3,
                 shard_words: int = 1 << 22, shards: int = 50_000) -> DataFrame:
     """How many words of each document a mix takes that has as many words as all documents.
 
-    ``sizes`` is a written table (id, row, source, size; row tells apart documents of equal ids). It
-    comes back with source_size, target (see ``targets``) and taken, which is at most ``most`` times
-    the size. Documents lie end to end in seeded order in the shards of their source. A shard's quota
+    ``sizes`` is a written table (id, row, source, size; row is a hash of the text, so that the mix
+    depends on the documents alone and not on how they are stored). It comes back with source_size,
+    target (see ``targets``) and taken, which is at most ``most`` times the size. Documents lie end to end in seeded order in the shards of their source. A shard's quota
     takes all its blocks as often as it can, and the rest from blocks spread evenly from a seeded start,
     so a document that crosses a block's end may be taken in part. Shards are few enough (about
     ``shards`` and one a source) for their totals to go to the driver.
@@ -82,7 +82,7 @@ def mix_sources(sizes: DataFrame, seed: int = 0, weights=WEIGHTS, most: int = 3,
     in_shard: dict = {}
     for r in rows.groupBy("source", "shard").agg(F.sum("size").alias("n")).collect():
         in_shard.setdefault(r["source"], []).append((r["shard"], r["n"]))
-    names = list(by_source)
+    names = sorted(by_source, key=lambda s: (s is None, s or ""))
     quotas = []
     for s, seats in zip(names, apportion([wanted[s] for s in names], round(Fraction(total, block))), strict=True):
         parts = sorted(in_shard[s])
