@@ -68,12 +68,14 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take as many words of each source as its weight asks for: documents of which the mix takes
-    none go, and ``taken`` says how many words it takes of the others, repeats counted."""
+    none go, and ``taken`` says how many words it takes of the others, repeats counted. Repeated
+    rows are all taken like the one of them that is taken most."""
     row, size, taken = (_free(docs, name) for name in ("row", "size", "taken"))
     scratch = Scratch(spark, "mixing")
-    tagged = scratch.write(docs.withColumns({row: F.monotonically_increasing_id(), size: mixing.word_count(F.col("text"))}), "documents")
+    tagged = scratch.write(docs.withColumns({row: F.xxhash64("doc_id", "text"), size: mixing.word_count(F.col("text"))}), "documents")
     mix = mixing.mix_sources(tagged.select(F.col("doc_id").alias("id"), F.col(row).alias("row"), F.col("source").cast("string"), F.col(size).alias("size")))
-    return tagged.join(mix.where("taken > 0").select(F.col("row").alias(row), F.col("taken").alias(taken)), row).drop(row, size)
+    kept = mix.where("taken > 0").groupBy(F.col("row").alias(row)).agg(F.max("taken").alias(taken))
+    return tagged.join(kept, row).drop(row, size)
 
 
 STAGES = [
