@@ -8,90 +8,97 @@ overwrites the output of an earlier job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkflow.operators.relational import flatten
+_FRACTIONS = (T.DoubleType, T.FloatType, T.DecimalType)
+# text keeps its quotes, outer blanks and line breaks; only a line feed outside quotes ends a row
+_TEXT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_csv_locale(df: DataFrame, path: str, sep: str = ";", dec: str = ",", null: str = "-") -> str:
+    """Write separated text with a header, ``dec`` as decimal mark and ``null`` for missing values.
 
-_NUMERIC = (T.DoubleType, T.FloatType, T.IntegerType, T.LongType, T.ShortType, T.DecimalType)
+    ``read_csv_locale`` gives back every value. Text that equals ``null`` would come back as missing,
+    so it is refused."""
+    cols = []
+    for f in df.schema:
+        c = F.col(f"`{f.name}`").cast("string")
+        if isinstance(f.dataType, _FRACTIONS):
+            c = F.replace(c, F.lit("."), F.lit(dec))
+        elif isinstance(f.dataType, T.StringType):
+            c = F.when(c == null, F.raise_error(F.lit(f"{f.name} holds text that stands for missing values: {null}"))).otherwise(c)
+        cols.append(F.coalesce(c, F.lit(null)).alias(f.name))
+    df.select(*cols).write.mode("errorifexists").options(**_TEXT).csv(path, sep=sep, quoteAll=True)
+    return path
 
 
-def read_csv_locale(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";",
-                    dec: str = ",", header: bool = True) -> DataFrame:
-    """Read a CSV that uses ``sep`` between fields and ``dec`` as decimal mark.
+def read_csv_locale(spark: SparkSession, path: str | list[str], schema: T.StructType, sep: str = ";", dec: str = ",", null: str = "-") -> DataFrame:
+    """Read separated text with a header, ``dec`` as decimal mark and ``null`` for missing values.
 
-    Every field is read as text, then numeric fields are converted with ``try_cast``
-    so that a malformed value becomes null instead of failing the job.
-    """
-    raw = spark.read.csv(path, sep=sep, header=header,
-                         schema=T.StructType([T.StructField(f.name, T.StringType()) for f in schema]))
+    ``path`` may be a folder, a pattern or a list of files. A malformed number becomes null. Text may
+    hold line breaks, so one task reads a file from start to end: deliver large tables as many files."""
+    raw = spark.read.options(**_TEXT).csv(path, sep=sep, multiLine=True, nullValue=null,
+                                          schema=T.StructType([T.StructField(f.name, T.StringType()) for f in schema]))
     cols = []
     for f in schema:
         c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, _NUMERIC):
+        if isinstance(f.dataType, _FRACTIONS):
             c = F.replace(F.trim(c), F.lit(dec), F.lit(".")).try_cast(f.dataType)
         elif not isinstance(f.dataType, T.StringType):
-            c = c.try_cast(f.dataType)
+            c = F.trim(c).try_cast(f.dataType)
         cols.append(c.alias(f.name))
     return raw.select(*cols)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
-    """Read a plain comma CSV with a header row."""
-    return spark.read.csv(path, sep=sep, header=True, schema=schema)
-
-
-def read_many(spark: SparkSession, pattern: str, schema: T.StructType, sep: str = ";",
-              dec: str = ",") -> DataFrame:
-    """Read every file matching a glob pattern as one table (one distributed scan)."""
-    return read_csv_locale(spark, pattern, schema, sep=sep, dec=dec)
+def write_ndjson(df: DataFrame, path: str) -> str:
+    """Write rows as newline-delimited JSON documents."""
+    df.select(F.to_json(F.struct("*"))).write.mode("errorifexists").text(path)
+    return path
 
 
-def read_ndjson_flat(spark: SparkSession, path: str, schema: T.StructType, sep: str = ".") -> DataFrame:
-    """Read newline-delimited JSON documents and flatten nested records to dotted names."""
-    return flatten(spark.read.schema(schema).json(path), sep=sep)
+def read_ndjson(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read newline-delimited JSON documents; a broken document fails the job."""
+    return spark.read.schema(schema).json(path, mode="FAILFAST")
 
 
-_COORD = T.ArrayType(T.DoubleType())
+#: Arrays around a single position, by type of geometry.
+_DEPTHS = {"Point": 0, "LineString": 1, "MultiPoint": 1, "MultiLineString": 2, "Polygon": 2, "MultiPolygon": 3}
 
 
-def _geometry_schema(kind: str) -> T.DataType:
-    depth = {"Point": 0, "LineString": 1, "MultiPoint": 1, "MultiLineString": 2, "Polygon": 2,
-             "MultiPolygon": 3}[kind]
-    t: T.DataType = _COORD
-    for _ in range(depth):
-        t = T.ArrayType(t)
-    return t
+def _each(c: Column, depth: int, change: Callable[[Column], Column]) -> Column:
+    return F.transform(c, lambda e: _each(e, depth - 1, change)) if depth else change(c)
 
 
-def _to_points(c, depth: int):
-    if depth == 0:
-        return F.struct(c[0].alias("x"), c[1].alias("y"))
-    return F.transform(c, lambda e: _to_points(e, depth - 1))
+def write_geojson(df: DataFrame, path: str, kind: str, geometry: str = "geometry") -> str:
+    """Write rows as GeoJSON features of one ``kind`` (such as MultiLineString), one feature a line.
+    Points have x, y and z; a position without z has two numbers."""
+    position = lambda p: F.when(p["z"].isNull(), F.array(p["x"], p["y"])).otherwise(F.array(p["x"], p["y"], p["z"]))
+    feature = F.struct(F.lit("Feature").alias("type"), F.struct(*[F.col(f"`{c}`") for c in df.columns if c != geometry]).alias("properties"),
+                       F.struct(F.lit(kind).alias("type"), _each(F.col(geometry), _DEPTHS[kind], position).alias("coordinates")).alias("geometry"))
+    df.select(F.to_json(feature)).write.mode("errorifexists").text(path)
+    return path
 
 
-def read_geojson(spark: SparkSession, path: str, properties: T.StructType, geometry_type: str,
-                 one_document: bool = False) -> DataFrame:
-    """Read GeoJSON features into property columns plus a ``geometry`` column of x,y structs.
+def read_geojson(spark: SparkSession, path: str, properties: T.StructType, kind: str, one_document: bool = False) -> DataFrame:
+    """Read GeoJSON features into property columns and ``geometry``, whose points have x, y and z.
 
-    At scale, features are newline-delimited (one feature per line, read in parallel);
-    ``one_document=True`` reads classic FeatureCollection files, one per file.
-    """
-    feature = T.StructType([
-        T.StructField("type", T.StringType()),
-        T.StructField("properties", properties),
-        T.StructField("geometry", T.StructType([T.StructField("type", T.StringType()),
-                                                T.StructField("coordinates", _geometry_schema(geometry_type))])),
-    ])
+    Features are read in parallel where each has a line of its own. ``one_document`` reads files that
+    hold one FeatureCollection each."""
+    coordinates: T.DataType = T.ArrayType(T.DoubleType())
+    for _ in range(_DEPTHS[kind]):
+        coordinates = T.ArrayType(coordinates)
+    feature = T.StructType([T.StructField("properties", properties), T.StructField("geometry", T.StructType([T.StructField("coordinates", coordinates)]))])
     if one_document:
-        coll = T.StructType([T.StructField("features", T.ArrayType(feature))])
-        df = spark.read.schema(coll).option("multiLine", True).json(path).select(F.inline("features"))
+        collection = T.StructType([T.StructField("features", T.ArrayType(feature))])
+        df = spark.read.schema(collection).json(path, multiLine=True, mode="FAILFAST").select(F.inline("features"))
     else:
-        df = spark.read.schema(feature).json(path)
-    depth = {"Point": 0, "LineString": 1, "MultiPoint": 1, "MultiLineString": 2, "Polygon": 2,
-             "MultiPolygon": 3}[geometry_type]
-    return df.select("properties.*", _to_points(F.col("geometry.coordinates"), depth).alias("geometry"))
+        df = read_ndjson(spark, path, feature)
+    point = lambda c: F.struct(*[F.get(c, F.lit(i)).alias(axis) for i, axis in enumerate("xyz")])
+    return df.select("properties.*", _each(F.col("geometry.coordinates"), _DEPTHS[kind], point).alias("geometry"))
 
 
 def read_layer(spark: SparkSession, root: str, layer: str) -> DataFrame:
