@@ -3,8 +3,9 @@
 A text is a sequence of words and an end. Bytes are coded in bits by a Huffman tree. For each bit
 several predictors look up what has followed their context, the last few bytes, in hashed tables.
 Their log odds are added with weights that depend on how many of them know their context; the sum is
-then corrected by how often such sums were right. The tables count all training texts and grow with
-them. Weights and corrections are learned online, block by block, by several tasks. A word's probability is the mean of what its bits say and of how often it occurs in the corpus.
+then corrected by how often such sums were right. The tables count all training texts. Weights and
+corrections are learned online, block by block, by several tasks. A word's probability is the mean of
+what its bits say and of how often it occurs in the corpus.
 """
 
 import heapq
@@ -19,9 +20,13 @@ from linkflow.session import Scratch
 
 ORDERS = (1, 2, 3, 4, 6)
 _PAD = b"\n" * max(ORDERS)
-#: Each order's table has at least this many slots, and one for so many bytes of training text.
-_LEAST_BITS = 18
+#: Each order's table has one slot for so many bytes of training text, within these powers of 2. At the
+#: upper limit a task's counters take 84 MB and the broadcast table half of that, whatever the corpus;
+#: contexts beyond it share slots, and still count every text.
 _BYTES_A_SLOT = 192
+_LEAST_BITS, _MOST_BITS = 18, 21
+#: Tokens whose counts are broadcast. Those of all others are joined.
+_FREQUENT = 1 << 18
 _CHUNK = 1 << 16
 _BLOCK = 1 << 15
 #: The hash that stands for the end of a text among the hashes of words.
@@ -273,9 +278,9 @@ def train(docs: DataFrame, text: str) -> Mixer:
     mixing = F.pmod(F.xxhash64("text"), F.lit(17)) == 0
     first, second = rows.where(~mixing), rows.where(mixing)
     n = _byte_counts(rows)
-    code, bits = huffman(n), max(_LEAST_BITS, int(n.sum() // _BYTES_A_SLOT).bit_length())
-    # tasks of some size, as each sends the slots that it has seen
-    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, int(n.sum() >> 26))
+    code, bits = huffman(n), min(max(_LEAST_BITS, int(n.sum() // _BYTES_A_SLOT).bit_length()), _MOST_BITS)
+    # few tasks of up to a gigabyte of text, as each sends all slots that it has seen
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, int(n.sum() >> 30))
     counts = Scratch(docs.sparkSession, "contexts").write(_summed(_context_counts(first.coalesce(tasks), code, bits)), "contexts")
     mixer = Mixer(code, _odds(counts, bits))
     shared = docs.sparkSession.sparkContext.broadcast(mixer)
@@ -302,7 +307,7 @@ def train(docs: DataFrame, text: str) -> Mixer:
 class Counts:
     """Broadcast counts of the most frequent tokens, sorted by hash, with the corpus totals."""
 
-    def __init__(self, counts: DataFrame, most: int = 1 << 21):
+    def __init__(self, counts: DataFrame, most: int = _FREQUENT):
         self.total, self.distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
         #: At most ``most`` tokens can occur so often; all do if there are no more.
         self.least = 1 if self.distinct <= most else -(-self.total // most)
@@ -351,7 +356,7 @@ def _score(shared):
     return F.arrow_udf(score, "struct<n_tokens: long, n_known: long, base: double, score: double, rare: array<struct<token: long, said: double>>>")
 
 
-def score(docs: DataFrame, text: str, counts: DataFrame, mixer: Mixer, most: int = 1 << 21) -> tuple[DataFrame, Counts]:
+def score(docs: DataFrame, text: str, counts: DataFrame, mixer: Mixer, most: int = _FREQUENT) -> tuple[DataFrame, Counts]:
     """Score ``docs`` (other columns are kept): n_tokens, n_known, base_score, score and bits_per_byte are added.
 
     base_score is the log10 probability by word counts alone, with one added to each count; score is
@@ -360,18 +365,19 @@ def score(docs: DataFrame, text: str, counts: DataFrame, mixer: Mixer, most: int
     token's bits say, and summed by text. Null texts are empty, and have only an end.
     """
     held = Counts(counts, most)
-    found = docs.withColumns({"scored": _score(docs.sparkSession.sparkContext.broadcast((held, mixer)))(F.col(text)), "bytes": F.coalesce(F.octet_length(text), F.lit(0))}).drop(text)
+    found = docs.withColumns({"__scored": _score(docs.sparkSession.sparkContext.broadcast((held, mixer)))(F.col(text)), "__bytes": F.coalesce(F.octet_length(text), F.lit(0))}).drop(text)
     add = lambda base, score, known: {
-        "n_tokens": F.col("scored.n_tokens"), "n_known": F.col("scored.n_known") + known, "base_score": F.col("scored.base") + base, "score": F.col("scored.score") + score,
-        "bits_per_byte": -(F.col("scored.score") + score) / F.log10(F.lit(2.0)) / F.greatest(F.col("bytes"), F.lit(1))}
+        "n_tokens": F.col("__scored.n_tokens"), "n_known": F.col("__scored.n_known") + known, "base_score": F.col("__scored.base") + base, "score": F.col("__scored.score") + score,
+        "bits_per_byte": -(F.col("__scored.score") + score) / F.log10(F.lit(2.0)) / F.greatest(F.col("__bytes"), F.lit(1))}
     if held.least == 1:
-        return found.withColumns(add(F.lit(0.0), F.lit(0.0), F.lit(0))).drop("scored", "bytes"), held
-    found = Scratch(docs.sparkSession, "scores").write(found.withColumn("row", F.monotonically_increasing_id()), "scores")
+        return found.withColumns(add(F.lit(0.0), F.lit(0.0), F.lit(0))).drop("__scored", "__bytes"), held
+    found = Scratch(docs.sparkSession, "scores").write(found.withColumn("__row", F.monotonically_increasing_id()), "scores")
     # these tokens were scored as if they had never occurred: add what their counts change
     bits, unit = F.exp("rare.said"), F.lit(1 / (held.total + held.distinct + 1))
-    more = (found.select("row", F.explode("scored.rare").alias("rare"))
-            .join(counts.where(F.col("n") < held.least), F.col("rare.token") == F.col("token")).groupBy("row")
-            .agg(F.count(F.lit(1)).alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("base_gain"),
-                 F.sum(F.log10((bits + (F.col("n") + 1) * unit) / (bits + unit))).alias("gain")))
-    gains = add(F.coalesce("base_gain", F.lit(0.0)), F.coalesce("gain", F.lit(0.0)), F.coalesce("known", F.lit(0)))
-    return found.join(more, "row", "left").withColumns(gains).drop("scored", "bytes", "row", "known", "base_gain", "gain"), held
+    more = (found.select("__row", F.explode("__scored.rare").alias("rare"))
+            .join(counts.where(F.col("n") < held.least), F.col("rare.token") == F.col("token")).groupBy("__row")
+            .agg(F.count(F.lit(1)).alias("__known"), F.sum(F.log10(F.col("n") + 1)).alias("__base_gain"),
+                 F.sum(F.log10((bits + (F.col("n") + 1) * unit) / (bits + unit))).alias("__gain")))
+    gains = add(F.coalesce("__base_gain", F.lit(0.0)), F.coalesce("__gain", F.lit(0.0)), F.coalesce("__known", F.lit(0)))
+    found = found.withColumn("__scored", F.col("__scored").dropFields("rare"))
+    return found.join(more, "__row", "left").withColumns(gains).drop("__scored", "__bytes", "__row", "__known", "__base_gain", "__gain"), held
