@@ -140,6 +140,7 @@ class Term:
     center: bool = False
     lam: list[float] | None = None
     k: int = 0
+    shrunk: bool = False            # the penalties leave no direction free, so no column is redundant
 
 
 def intercept() -> Term:
@@ -185,22 +186,6 @@ def smooth_by(x: str, lo: float, hi: float, by: str, levels: Sequence, k: int =
     return out
 
 
-def tensor(x: str, xr: tuple[float, float], z: str, zr: tuple[float, float], k: int = 5,
-           interaction: bool = False) -> Term:
-    """Tensor-product smooth te(x, z) (or the interaction-only ti) with one weight per margin."""
-    bx = bspline_columns(_c(x), xr[0], xr[1], k)
-    bz = bspline_columns(_c(z), zr[0], zr[1], k)
-    name = f"{'ti' if interaction else 'te'}({x},{z})"
-    exprs, cols = [], []
-    for i in range(k):
-        for j in range(k):
-            exprs.append(bx[i] * bz[j])
-            cols.append(f"{name}.{i * k + j + 1}")
-    s1 = np.kron(difference_penalty(k), np.eye(k))
-    s2 = np.kron(np.eye(k), difference_penalty(k))
-    return Term(name, "smooth", cols, exprs, [s1, s2], center=True, k=k * k)
-
-
 def _tp_kernel(r2):
     """Thin-plate radial function r^2 log r of a squared distance (0 at r = 0)."""
     return np.where(r2 > 0, r2 * np.log(np.where(r2 > 0, r2, 1.0)) / 2, 0.0)
@@ -477,7 +462,8 @@ def fit(df: DataFrame, y: str, terms: list[Term], family: str = "gamma", method:
         G = Z.T @ st["xtx"] @ Z
         r = Z.T @ st["xtz"]
         if aliased_red is None:
-            aliased_red = _alias_mask(G)
+            held = {t.name: [np.trace(G) / max(q, 1) if t.shrunk else 0.0] * len(t.penalties) for t in terms}
+            aliased_red = _alias_mask(G + _penalty(q, terms, penal, red_idx, held))
         keep = ~aliased_red
         if method and any(t.penalties and not t.lam for t in terms):
             lam = _select_lambdas(G, r, st["ztz"], st["n"], terms, penal, red_idx, keep, lam, method)
@@ -590,7 +576,8 @@ def _criterion(G, r, ztz, n, S, keep, method, pens_logdet):
 
 
 def _select_lambdas(G, r, ztz, n, terms, penal, red_idx, keep, lam, method):
-    grid = np.logspace(-6, 6, 25)
+    """Smoothing weights: those of the highest restricted likelihood by Fellner-Schall steps (Wood and
+    Fasiolo, 2017), or those of the lowest GCV score on a grid."""
     lam = {k: list(v) for k, v in lam.items()}
     q = G.shape[0]
     scale = max(np.trace(G) / max(q, 1), 1e-12)
@@ -603,10 +590,12 @@ def _select_lambdas(G, r, ztz, n, terms, penal, red_idx, keep, lam, method):
         S = _penalty(q, terms, penal, red_idx, lm)
         return _criterion(G, r, ztz, n, S, keep, method, _penalty_logdet(terms, penal, red_idx, keep, lm))
 
+    if method == "REML":
+        return _highest_likelihood(G, r, ztz, n, terms, penal, red_idx, keep, lam, scale, score)
     for _ in range(3):
         for name, j in free:
             best, bv = None, np.inf
-            for g in grid:
+            for g in np.logspace(-6, 6, 25):
                 trial = {k: list(v) for k, v in lam.items()}
                 trial[name][j] = g * scale
                 v = score(trial)
@@ -616,6 +605,40 @@ def _select_lambdas(G, r, ztz, n, terms, penal, red_idx, keep, lam, method):
     return lam
 
 
+def _highest_likelihood(G, r, ztz, n, terms, penal, red_idx, keep, lam, scale, score, steps: int = 300):
+    """Each step multiplies a weight by the ratio that would make the likelihood's slope zero if all
+    else stayed, and steps end once they gain nothing. Weights stay within a factor of 10 ** 6 of
+    ``scale``: beyond, a term is a straight line or free."""
+    blocks = []                      # of each term: its columns, its penalties, and the space they reach
+    for t, pens, idx in zip(terms, penal, red_idx):
+        use = keep[idx]
+        if pens and not t.lam and use.any():
+            pens = [s[np.ix_(use, use)] for s in pens]
+            values, vectors = np.linalg.eigh(sum(s / max(np.linalg.norm(s), 1e-300) for s in pens))
+            blocks.append((t.name, np.asarray(idx)[use], pens, vectors[:, values > 1e-9 * max(values.max(initial=0), 1e-300)]))
+    rank = _penalty_logdet(terms, penal, red_idx, keep, lam)[1]
+    free = max(n - (int(keep.sum()) - rank), 1)
+    at = np.cumsum(keep) - 1
+    now = score(lam)
+    for _ in range(steps):
+        S = _penalty(len(keep), terms, penal, red_idx, lam)[np.ix_(keep, keep)]
+        inverse = np.linalg.pinv(G[np.ix_(keep, keep)] + S, hermitian=True)
+        b = inverse @ r[keep]
+        phi = max(ztz - b @ r[keep], 1e-300) / free
+        before, lam = lam, {k: list(v) for k, v in lam.items()}
+        for name, idx, pens, reach in blocks:
+            own, weights = at[idx], before[name]
+            total = np.linalg.pinv(reach.T @ sum(w * s for w, s in zip(weights, pens)) @ reach, hermitian=True)
+            for j, s in enumerate(pens):
+                wanted = np.sum(total * (reach.T @ s @ reach)) - np.sum(inverse[np.ix_(own, own)] * s)
+                ratio = phi * max(wanted, 1e-12) / max(b[own] @ s @ b[own], 1e-300)
+                lam[name][j] = float(np.clip(weights[j] * np.clip(ratio, 0.02, 50), scale * 1e-6, scale * 1e6))
+        last, now = now, score(lam)
+        if not now < last - 1e-7:
+            return before
+    return lam
+
+
 # ---- results as DataFrames ---------------------------------------------------------------
 
 def coefficient_table(spark, fit_: Fit, terms_filter: Sequence[str] | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from linkflow.operators import aggregates as A
 from linkflow.operators import models as M
+from linkflow.operators import smooths as SM
 from linkflow.operators import ordering as O
 from linkflow.operators import relational as R
 from linkflow.plans.counters import counts_by_direction, latest_counts
@@ -457,7 +458,7 @@ def fit_least_squares(spark: SparkSession, root: str, y: str = "adt", x: str = "
 
 def gam_terms(rows: DataFrame) -> tuple[list[M.Term], dict]:
     """Factors plus s(log length), a smooth of urban share per road category, and the
-    tensor interaction of the two."""
+    interaction of the two."""
     terms = [M.intercept()]
     levels = {}
     for f, ref in FACTORS.items():
@@ -472,7 +473,7 @@ def gam_terms(rows: DataFrame) -> tuple[list[M.Term], dict]:
     lr, ur = (st["a"] or 0.0, st["b"] or 1.0), (st["c"] or 0.0, st["d"] or 1.0)
     terms.append(M.smooth("log_length_km", *lr, k=10))
     terms += M.smooth_by("urban_ratio", *ur, by="road_category", levels=cats, k=8)
-    terms.append(M.tensor("log_length_km", lr, "urban_ratio", ur, k=5, interaction=True))
+    terms.append(SM.interaction(rows, SM.Margin("log_length_km", *lr), SM.Margin("urban_ratio", *ur)))
     levels["__ranges"] = {"log_length_km": lr, "urban_ratio": ur}
     return terms, levels
 
