@@ -440,7 +440,7 @@ def fit(df: DataFrame, y: str, terms: list[Term], family: str = "gamma", method:
     st, aliased_red = None, None
     beta_raw = beta_red = None            # coefficients the next pass is evaluated at
     prev_raw = prev_red = None            # the last accepted coefficients
-    obj_prev = None
+    obj_prev = dev_prev = None
     S = np.zeros((q, q))
     for it in range(1, max_iter + 1):
         st = _pass(data, "__y", xexprs, beta_raw, family, "__pw" if weight else None)
@@ -449,6 +449,9 @@ def fit(df: DataFrame, y: str, terms: list[Term], family: str = "gamma", method:
         if beta_red is not None:
             b = np.nan_to_num(beta_red)
             obj = st["dev"] + b @ S @ b
+            if dev_prev is not None:  # the weights may have changed since, so both sides get the same penalty
+                a = np.nan_to_num(prev_red)
+                obj_prev = dev_prev + a @ S @ a
             if obj_prev is not None and obj > obj_prev * (1 + 1e-10) + 1e-10 and halvings < 30 and prev_red is not None:
                 halvings += 1
                 beta_red = (beta_red + prev_red) / 2
@@ -456,7 +459,7 @@ def fit(df: DataFrame, y: str, terms: list[Term], family: str = "gamma", method:
                 continue
             if obj_prev is not None and abs(obj - obj_prev) <= tol * (abs(obj) + 0.1):
                 converged = True
-            obj_prev = obj
+            dev_prev = st["dev"]
         halvings = 0
         prev_raw, prev_red = beta_raw, beta_red
         G = Z.T @ st["xtx"] @ Z
