@@ -49,9 +49,9 @@ def _shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np
 
 
 def _sketches(sets: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    """For each set the parity of its elements over 2 to 4 times as many positions."""
+    """For each set the parity of its elements over 4 to 8 times as many positions."""
     n = np.diff(bounds)
-    bits = np.int64(1) << np.maximum(6, np.ceil(np.log2(np.maximum(2 * n, 1)))).astype(np.int64)
+    bits = np.int64(1) << np.maximum(6, np.ceil(np.log2(np.maximum(4 * n, 1)))).astype(np.int64)
     base = np.cumsum(bits) - bits
     at = (sets & np.repeat(bits - 1, n).astype(np.uint64)).astype(np.int64) + np.repeat(base, n)
     odd = np.packbits((np.bincount(at, minlength=int(bits.sum())) & 1).astype(np.uint8), bitorder="little").tobytes()
@@ -118,35 +118,45 @@ def _may_link(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array, percent: i
     return pa.array(out)
 
 
-def _open_pairs(groups: pa.Array, percent: int) -> pa.Array:
-    """Within each group of (digest, part, n, sketch, home), the pairs from different parts that sketches
-    can't rule out. One of the two must be at home."""
+def _open_pairs(groups: pa.Array, tables: pa.Array, percent: int, every: bool) -> pa.Array:
+    """Within each group of (digest, part, n, sketch, first, second, home), pairs from different parts that
+    sketches can't rule out, one of the two at home: ``every`` such pair, or only as many as join all
+    parts that such pairs join. A pair that shares several tables counts in the first of them only."""
 
-    def one(group: list[dict]) -> list[tuple[int, int]]:
+    def one(group: list[dict], table: int) -> list[dict]:
         out, by_width = [], {}
-        for row in group:
-            by_width.setdefault(len(row["sketch"]), []).append(row)
+        for i, row in enumerate(group):
+            by_width.setdefault(len(row["sketch"]), []).append(i)
+        n, part, digest, home, *bands = (np.array([r[c] for r in group]) for c in ("n", "part", "digest", "home", "first", "second"))
+        sketches = {w: np.frombuffer(b"".join(group[i]["sketch"] for i in rows), np.uint64).reshape(len(rows), -1) for w, rows in by_width.items()}
         for width, rows in by_width.items():
-            read = lambda rows: (np.frombuffer(b"".join(r["sketch"] for r in rows), np.uint64).reshape(len(rows), -1),
-                                 *(np.array([r[c] for r in rows], np.int64) for c in ("n", "part", "digest", "home")))
-            mine, n, part, digest, home = read(rows)
             for other in (width, 2 * width, 4 * width):
                 if other not in by_width:
                     continue
-                theirs, m, their_part, their_digest, their_home = read(by_width[other])
-                while theirs.shape[1] > mine.shape[1]:
+                theirs, places = sketches[other], np.array(by_width[other])
+                while theirs.shape[1] > sketches[width].shape[1]:
                     theirs = _halved(theirs)
-                for i in range(len(rows)):
-                    near = (part[i] != their_part) & (home[i] | their_home > 0) & (100 * np.minimum(n[i], m) >= percent * np.maximum(n[i], m))
+                for at, i in enumerate(rows):
+                    near = (part[i] != part[places]) & (home[i] | home[places]) & (100 * np.minimum(n[i], n[places]) >= percent * np.maximum(n[i], n[places]))
                     if other == width:
-                        near[:i + 1] = False
+                        near[:at + 1] = False
                     near = np.flatnonzero(near)
-                    near = near[_near(mine[i], theirs[near], n[i], m[near], percent)]
-                    out += [(int(digest[i]), x) for x in their_digest[near].tolist()]
+                    near = places[near[_near(sketches[width][at], theirs[near], n[i], n[places[near]], percent)]]
+                    one_band, other_band = ((b[near] == b[i]).argmax(1) if len(near) else near for b in bands)
+                    near = near[one_band * BANDS[1][0] + other_band == table]
+                    if not every:
+                        joined, first = np.unique(part[near], return_index=True)
+                        near = near[first]
+                        part[np.isin(part, joined)] = part[i]
+                    out += [{"a": digest[i], "b": x} for x in digest[near]]
         return out
 
     kind = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
-    return pa.array([[{"a": a, "b": b} for a, b in one(g)] for g in groups.to_pylist()], kind)
+    return pa.array([one(*g) for g in zip(groups.to_pylist(), tables.to_pylist())], kind)
+
+
+def _finder(percent: int, every: bool):
+    return lambda groups, tables: _open_pairs(groups, tables, percent, every)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -181,8 +191,9 @@ def group_near_copies(docs: DataFrame, id_: str, text: str, words: int = 5, perc
     takes some 20 bytes of a worker's memory for each of its own.
 
     Equal sets are one row from the start. In each table, every set is tried with the smallest one
-    of its group. Where that leaves a group in several parts, all its pairs from different parts are
-    compared by their sketches, about ``most`` sets at a time.
+    of its group. Where that leaves a group in several parts, its pairs from different parts are compared
+    by their sketches, about ``most`` sets at a time. As many as could join the parts are confirmed
+    first, and if any fails, all others that sketches leave open.
     """
     scratch = Scratch(docs.sparkSession, "minhash")
     docs = docs.select(F.col(id_).alias("id"), F.col(text).alias("text"))
@@ -193,7 +204,7 @@ def group_near_copies(docs: DataFrame, id_: str, text: str, words: int = 5, perc
         *[F.first(c).alias(c) for c in ("n", "first", "second", "sketch")]), "sets")
 
     keys = F.flatten(F.transform("first", lambda a: F.transform("second", lambda b: F.xxhash64(a, b))))
-    tables = sets.select("digest", F.explode(keys).alias("key"))
+    tables = sets.select("digest", F.posexplode(keys).alias("table", "key"))
     shared = scratch.write(tables.groupBy("key").agg(F.min("digest").alias("least"), F.max("digest").alias("largest"), F.count(F.lit(1)).alias("size"))
                            .where("size > 1"), "shared")
     # a group of two is its own pair; only larger groups need their members
@@ -208,22 +219,28 @@ def group_near_copies(docs: DataFrame, id_: str, text: str, words: int = 5, perc
     links = _confirmed(tried, sets, docs, words, percent)
     part = scratch.write(_parts(links), "parts")
 
-    placed = members.join(part, "digest", "left").withColumn("part", F.coalesce("part", "digest"))
-    split = (placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min_by("part", "digest").alias("main"))
-             .where("low < high").select("key", "main"))
-    squares = F.ceil(F.col("size") / most).cast("int")
-    home = (scratch.write(placed.join(split, "key"), "open")
-            .withColumn("cell", F.pmod(F.xxhash64("digest"), squares).cast("int")).withColumn("home", F.lit(True)))
-    # what is outside the main part also visits the other squares, where everything else is at home
-    away = F.array_except(F.sequence(F.lit(0), squares - 1), F.array("cell"))
-    visits = home.where((F.col("size") > most) & (F.col("part") != F.col("main"))).withColumn("cell", F.explode(away)).withColumn("home", F.lit(False))
-    groups = (home.union(visits).select("key", "digest", "part", "cell", "home").join(sets.select("digest", "n", "sketch"), "digest")
-              .groupBy("key", "cell").agg(F.collect_list(F.struct("digest", "part", "n", "sketch", "home")).alias("group")))
-    open_pairs = F.arrow_udf(lambda groups: _open_pairs(groups, percent), "array<struct<a: bigint, b: bigint>>")
-    more = groups.select(F.inline(open_pairs("group"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = scratch.write(more.join(tried, ["a", "b"], "left_anti"), "more")
-    if not more.isEmpty():
-        part = scratch.write(_parts(links.union(_confirmed(more, sets, docs, words, percent))), "parts")
+    for every in (False, True):
+        placed = members.join(part, "digest", "left").withColumn("part", F.coalesce("part", "digest"))
+        split = (placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min_by("part", "digest").alias("main"))
+                 .where("low < high").select("key", "main"))
+        squares = F.ceil(F.col("size") / most).cast("int")
+        home = (scratch.write(placed.join(split, "key"), "open")
+                .withColumn("cell", F.pmod(F.xxhash64("digest"), squares).cast("int")).withColumn("home", F.lit(True)))
+        # what is outside the main part also visits the other squares, where everything else is at home
+        away = F.array_except(F.sequence(F.lit(0), squares - 1), F.array("cell"))
+        visits = home.where((F.col("size") > most) & (F.col("part") != F.col("main"))).withColumn("cell", F.explode(away)).withColumn("home", F.lit(False))
+        groups = (home.union(visits).select("key", "table", "digest", "part", "cell", "home")
+                  .join(sets.select("digest", "n", "sketch", "first", "second"), "digest").groupBy("key", "table", "cell")
+                  .agg(F.collect_list(F.struct("digest", "part", "n", "sketch", "first", "second", "home")).alias("group")))
+        open_pairs = F.arrow_udf(_finder(percent, every), "array<struct<a: bigint, b: bigint>>")
+        more = groups.select(F.inline(open_pairs("group", "table"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        more = scratch.write(more, "more")
+        new = _confirmed(more.join(tried, ["a", "b"], "left_anti"), sets, docs, words, percent)
+        links = links.union(new)
+        if not new.isEmpty():
+            part = scratch.write(_parts(links), "parts")
+        if more.count() == new.count():  # what joins the parts holds, so no other pair can join more
+            break
 
     found = scratch.write(sets.select("digest", "size", F.col("row.id").alias("id")).join(part, "digest", "left")
                           .withColumn("part", F.coalesce("part", "digest")), "found")
