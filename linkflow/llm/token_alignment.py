@@ -183,10 +183,16 @@ def align(text: Column, a_path: str, b_path: str) -> Column:
     return F.arrow_udf(lambda texts: _aligned(texts, a_path, b_path), kind)(text)
 
 
+def _slices(column: pa.Array, rows: int = 256):
+    """A batch's links of a few texts at a time, to bound memory."""
+    return (column.slice(at, rows) for at in range(0, len(column), rows))
+
+
 def _counted(batches):
     for batch in batches:
-        pairs, n = np.unique(batch.column(0).flatten().to_numpy(zero_copy_only=False), return_counts=True)
-        yield pa.record_batch([pa.array(pairs, pa.int64()), pa.array(n, pa.int64())], ["pair", "n"])
+        for some in _slices(batch.column(0)):
+            pairs, n = np.unique(some.flatten().to_numpy(zero_copy_only=False), return_counts=True)
+            yield pa.record_batch([pa.array(pairs, pa.int64()), pa.array(n, pa.int64())], ["pair", "n"])
 
 
 def pair_counts(aligned: DataFrame, pairs: str = "pairs") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -211,9 +217,11 @@ def link_strength(aligned: DataFrame, counts: tuple[np.ndarray, np.ndarray, np.n
 
     def measure(column: pa.Array) -> pa.Array:
         pair, n, best = held.value
-        ends = np.append(0, np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))).astype(np.int64)
-        at = np.searchsorted(pair, column.flatten().to_numpy(zero_copy_only=False))
-        sums = (np.append(0, np.cumsum(values))[ends] for values in (best[at].astype(np.int64), n[at]))
-        return pa.StructArray.from_arrays([pa.array(np.diff(s)) for s in sums], ["n_best", "count_sum"])
+        out = [np.zeros((2, 0), np.int64)]
+        for some in _slices(column):
+            ends = np.append(0, np.cumsum(some.value_lengths().to_numpy(zero_copy_only=False))).astype(np.int64)
+            at = np.searchsorted(pair, some.flatten().to_numpy(zero_copy_only=False))
+            out.append(np.diff([np.append(0, np.cumsum(values))[ends] for values in (best[at].astype(np.int64), n[at])]))
+        return pa.StructArray.from_arrays([pa.array(x) for x in np.concatenate(out, 1)], ["n_best", "count_sum"])
 
     return F.arrow_udf(measure, "struct<n_best: bigint, count_sum: bigint>")(pairs)
