@@ -121,7 +121,7 @@ def aligned_tokens(spark: SparkSession, root: str, tokenizers: str | None = None
     aligned = token_alignment.align(F.col("text"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
     docs = Scratch(spark, "tokens").write(_read(spark, root, "documents").select("doc_id", aligned.alias("found")).select("doc_id", "found.*"), "aligned")
     strength = token_alignment.link_strength(docs, token_alignment.pair_counts(docs))
-    return (docs.select("*", F.size("pairs").cast("long").alias("n_links"), strength.alias("strength"))
+    return (docs.select("*", F.col("n_groups").alias("n_links"), strength.alias("strength"))
             .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "strength.n_best", "strength.count_sum", F.col("groups").alias("groups_sha256")))
 
 

@@ -163,10 +163,14 @@ def _aligned(texts: pa.Array, a_path: str, b_path: str) -> pa.Array:
         for start, end in zip(ends[:-1].sum(1).tolist(), ends[1:].sum(1).tolist()):
             digests.append(hashlib.sha256("".join(line[start:end].tolist())[:-1].encode()).hexdigest() if end > start else "")
         counts.append(np.append(np.array(lengths), np.diff(np.searchsorted(i, ends[:, 0]))[:, None], 1))
-        pairs.append(a[i] << 32 | b[j])
+        pairs.append(np.stack((a[i], b[j])))
     n_a, n_b, n_groups = np.concatenate([np.zeros((0, 3), np.int64), *counts]).T
-    bounds = pa.array(np.append(0, np.cumsum(n_groups)).astype(np.int32))
-    linked = pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([np.zeros(0, np.int64), *pairs])))
+    # both ids of a link side by side, in 2 bytes each where that is enough
+    half = 2 if max(len(a_size), len(b_size)) <= 1 << 16 else 4
+    bounds = pa.array((np.append(0, np.cumsum(n_groups)) * 2 * half).astype(np.int32))
+    linked = np.concatenate([np.zeros((2, 0), np.int64), *pairs], 1)
+    data = (linked[0] << 8 * half | linked[1]).astype(f"<u{2 * half}").tobytes()
+    linked = pa.Array.from_buffers(pa.binary(), len(n_groups), [None, bounds.buffers()[1], pa.py_buffer(data)])
     return pa.StructArray.from_arrays([pa.array(n_a), pa.array(n_b), pa.array(n_groups), linked, pa.array(digests, pa.string())],
                                       ["n_a", "n_b", "n_groups", "pairs", "groups"])
 
@@ -175,34 +179,40 @@ def align(text: Column, a_path: str, b_path: str) -> Column:
     """How a text's tokens by tokenizer a, which gets a space before the text, and by b, which adds one
     itself, go together.
 
-    A struct: n_a and n_b tokens; n_groups; ``pairs``, the ids (a << 32 | b) of every two tokens that end
-    together; and ``groups``, the SHA-256 of the groups' ids. A text has no tokens if it is null or
+    A struct: n_a and n_b tokens; n_groups; ``pairs``, the ids of every two tokens that end together
+    (one pair a group, packed: see ``_unpacked``); and ``groups``, the SHA-256 of the groups' ids. A text has no tokens if it is null or
     empty, or if the bytes of either tokenizer's tokens differ from it; then all are zero or empty.
     """
-    kind = "struct<n_a: bigint, n_b: bigint, n_groups: bigint, pairs: array<bigint>, groups: string>"
+    kind = "struct<n_a: bigint, n_b: bigint, n_groups: bigint, pairs: binary, groups: string>"
     return F.arrow_udf(lambda texts: _aligned(texts, a_path, b_path), kind)(text)
 
 
-def _slices(column: pa.Array, rows: int = 256):
-    """A batch's links of a few texts at a time, to bound memory."""
-    return (column.slice(at, rows) for at in range(0, len(column), rows))
+def _unpacked(pairs: pa.Array, n_groups: pa.Array, rows: int = 256):
+    """The links of a few texts at a time, to bound memory: their pairs of ids (a << 32 | b) end to end,
+    and where each text's start (one more for the end)."""
+    for at in range(0, len(pairs), rows):
+        ends = np.append(0, np.cumsum(n_groups.slice(at, rows).to_numpy(zero_copy_only=False))).astype(np.int64)
+        data = b"".join(pairs.slice(at, rows).to_pylist())
+        half = len(data) // max(int(ends[-1]), 1) // 2 or 4
+        ids = np.frombuffer(data, f"<u{2 * half}").astype(np.int64)
+        yield (ids >> 8 * half) << 32 | ids & ((1 << 8 * half) - 1), ends
 
 
 def _counted(batches):
     for batch in batches:
-        for some in _slices(batch.column(0)):
-            pairs, n = np.unique(some.flatten().to_numpy(zero_copy_only=False), return_counts=True)
+        for ids, _ in _unpacked(*batch.columns):
+            pairs, n = np.unique(ids, return_counts=True)
             yield pa.record_batch([pa.array(pairs, pa.int64()), pa.array(n, pa.int64())], ["pair", "n"])
 
 
-def pair_counts(aligned: DataFrame, pairs: str = "pairs") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def pair_counts(aligned: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each pair of ids linked anywhere, sorted, how many links it has, and whether that is the most of
     its b.
 
     Of two tokens that end together, one is the end of the other. So there are no more pairs
     than bytes in both vocabularies, whatever the size of the corpus.
     """
-    counts = aligned.select(pairs).mapInArrow(_counted, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    counts = aligned.select("pairs", "n_groups").mapInArrow(_counted, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pair, n = (counts.column(c).to_numpy().astype(np.int64) for c in ("pair", "n"))
     order = np.argsort(pair)
     pair, n = pair[order], n[order]
@@ -211,17 +221,16 @@ def pair_counts(aligned: DataFrame, pairs: str = "pairs") -> tuple[np.ndarray, n
     return pair, n, most[pair & 0xFFFFFFFF] == n
 
 
-def link_strength(aligned: DataFrame, counts: tuple[np.ndarray, np.ndarray, np.ndarray], pairs: str = "pairs") -> Column:
-    """For an array of pairs: n_best of them are the most frequent of their b, and the sum of all their counts."""
+def link_strength(aligned: DataFrame, counts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> Column:
+    """For a text's pairs: n_best of them are the most frequent of their b, and the sum of all their counts."""
     held = aligned.sparkSession.sparkContext.broadcast(counts)
 
-    def measure(column: pa.Array) -> pa.Array:
+    def measure(pairs: pa.Array, n_groups: pa.Array) -> pa.Array:
         pair, n, best = held.value
         out = [np.zeros((2, 0), np.int64)]
-        for some in _slices(column):
-            ends = np.append(0, np.cumsum(some.value_lengths().to_numpy(zero_copy_only=False))).astype(np.int64)
-            at = np.searchsorted(pair, some.flatten().to_numpy(zero_copy_only=False))
+        for ids, ends in _unpacked(pairs, n_groups):
+            at = np.searchsorted(pair, ids)
             out.append(np.diff([np.append(0, np.cumsum(values))[ends] for values in (best[at].astype(np.int64), n[at])]))
         return pa.StructArray.from_arrays([pa.array(x) for x in np.concatenate(out, 1)], ["n_best", "count_sum"])
 
-    return F.arrow_udf(measure, "struct<n_best: bigint, count_sum: bigint>")(pairs)
+    return F.arrow_udf(measure, "struct<n_best: bigint, count_sum: bigint>")("pairs", "n_groups")
