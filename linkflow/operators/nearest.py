@@ -25,12 +25,12 @@ def _to_box(x: Column, y: Column) -> Column:
 
 
 def nearest(points: DataFrame, ids: Sequence[str], targets: DataFrame, target_id: str, x: str = "x", y: str = "y",
-            per_cell: int = 8) -> DataFrame:
+            per_cell: int = 8, elsewhere: bool = False) -> DataFrame:
     """The nearest of ``targets`` for each of ``points``: (ids, target_id, gap).
 
     Of targets at the same distance the smallest id counts. Points without coordinates, and all
-    points when no target has any, are absent. The lowest level has about ``per_cell`` targets in a
-    cell.
+    points when no target has any, are absent. With ``elsewhere``, targets at the point's own place don't
+    count. The lowest level has about ``per_cell`` targets in a cell.
     """
     scratch = Scratch(points.sparkSession, "nearest")
     placed = lambda df: df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
@@ -46,22 +46,28 @@ def nearest(points: DataFrame, ids: Sequence[str], targets: DataFrame, target_id
 
     lowest = scratch.write(spots.select(*cell(levels), "tx", "ty").groupBy("cx", "cy").agg(
         F.min("tx").alias("x_min"), F.max("tx").alias("x_max"), F.min("ty").alias("y_min"), F.max("ty").alias("y_max"),
-        F.min(F.struct("tx", "ty")).alias("one")), "cells")
+        F.min(F.struct("tx", "ty")).alias("one"), F.max(F.struct("tx", "ty")).alias("other")), "cells")
     search = (placed(points).select(*ids, F.col(x).alias("px"), F.col(y).alias("py"))
               .withColumns({"cx": F.lit(0).cast("long"), "cy": F.lit(0).cast("long")}))
     known = Window.partitionBy(*ids)
+
+    def to(tx: str, ty: str) -> Column:
+        gap = F.hypot(F.col(tx) - F.col("px"), F.col(ty) - F.col("py"))
+        return F.when((F.col(tx) != F.col("px")) | (F.col(ty) != F.col("py")), gap) if elsewhere else gap
+
     for level in range(1, levels + 1):
         up = 4 ** (levels - level)
         cells = lowest.groupBy(F.expr(f"cx div {up}").alias("cx"), F.expr(f"cy div {up}").alias("cy")).agg(
-            F.min("x_min").alias("x_min"), F.max("x_max").alias("x_max"), F.min("y_min").alias("y_min"), F.max("y_max").alias("y_max"), F.min("one").alias("one"))
+            F.min("x_min").alias("x_min"), F.max("x_max").alias("x_max"), F.min("y_min").alias("y_min"), F.max("y_max").alias("y_max"),
+            F.min("one").alias("one"), F.max("other").alias("other"))
         cells = cells.select(F.expr("cx div 4").alias("up_x"), F.expr("cy div 4").alias("up_y"), F.struct("cx", "cy").alias("down"),
-                             "x_min", "x_max", "y_min", "y_max", "one")
+                             "x_min", "x_max", "y_min", "y_max", "one", "other")
         if level <= 4:  # 65,536 cells at most
             cells = F.broadcast(cells)
         met = search.join(cells, (F.col("cx") == F.col("up_x")) & (F.col("cy") == F.col("up_y")))
         met = (met.withColumn("away", _to_box(F.col("px"), F.col("py")))
-               .withColumn("best", F.min(F.hypot(F.col("one.tx") - F.col("px"), F.col("one.ty") - F.col("py"))).over(known)))
+               .withColumn("best", F.min(F.least(to("one.tx", "one.ty"), to("other.tx", "other.ty"))).over(known)))
         search = met.where(F.col("away") <= F.col("best") * (1 + 1e-12)).select(*ids, "px", "py", "down.cx", "down.cy")
-    gap = F.hypot(F.col("tx") - F.col("px"), F.col("ty") - F.col("py"))
-    found = search.join(spots.select("*", *cell(levels)), ["cx", "cy"]).groupBy(*ids).agg(F.min(F.struct(gap.alias("gap"), F.col(target_id).alias("id"))).alias("found"))
+    met = search.join(spots.select("*", *cell(levels)), ["cx", "cy"]).withColumn("gap", to("tx", "ty")).where("gap is not null")
+    found = met.groupBy(*ids).agg(F.min(F.struct("gap", F.col(target_id).alias("id"))).alias("found"))
     return found.select(*ids, F.col("found.id").alias(target_id), F.col("found.gap").alias("gap"))
