@@ -37,3 +37,15 @@ def test_chains_of_links_without_direction_become_one_node(spark):
     assert {(r.link_id, r.start_node, r.end_node, r.recoded) for r in kept.collect()} == {("d", 4, 1, True), ("e", 4, 2, True), ("f", 2, 3, False), ("g", 4, 4, True)}
     assert {(r.link_id, r.start_node, r.end_node, r.status) for r in removed.collect()} == {(x, 4, 4, "contracted") for x in "abc"}
     assert {(r.node, r.new_node) for r in merged.collect()} == {(5, 4), (7, 4), (9, 4)}
+
+
+def test_projection_sums_its_series_once(spark):
+    from pyspark.sql import functions as F
+
+    from linkflow.functions import geometry as G
+
+    df = spark.createDataFrame([(500_000.0, 6_651_411.19)], "x double, y double").select(G.utm_to_lonlat(F.col("x"), F.col("y")).alias("p"))
+    plan = df._jdf.queryExecution().analyzed().toString()
+    assert plan.lower().count("asin(") == 1
+    lon, lat = df.first()["p"]
+    assert abs(lon - 15) < 1e-9 and abs(lat - 60) < 1e-6
