@@ -134,3 +134,9 @@ def test_given_networks(spark, tables, request):
         if r["link_id"] in links:
             counters[r["link_id"]] = min(r["trp_id"], counters.get(r["link_id"], r["trp_id"]))
     same_nearest(RE.nearest_counter_by_road(spark, root).collect(), plain_nearest(links, counters))
+
+
+def test_searches_use_few_blocks(spark):
+    from linkflow.operators.reach import Reach
+
+    assert Reach(spark.range(5_000).toDF("node")).blocks.select("block").distinct().count() == 1
