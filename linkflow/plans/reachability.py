@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow.operators import graph
+from linkflow.operators.cuts import shrink
 from linkflow.operators.ordering import dense_index
 from linkflow.operators.reach import Reach, both_ways, turned
 from linkflow.plans.counters import active_vehicle_counters, counter_links
@@ -62,18 +63,31 @@ def nearest_counter_by_road(spark: SparkSession, root: str) -> DataFrame:
 # ---- links that hold the network together -----------------------------------------------------
 
 def cutting_links(links: DataFrame, places: DataFrame | None = None, **kw) -> DataFrame:
-    """(link_id, nodes_cut, cut_node): links without which their two ends would no longer be connected.
-
-    A tree of shortest ways spans each component. Every edge outside the tree puts random numbers on one end and
-    takes them off the other, so those below a link of the tree add up to zero only if no other edge leads
-    out. Chance makes them do so wrongly once in 2^80 links."""
+    """(link_id, nodes_cut, cut_node): links without which their two ends would no longer be connected."""
     scratch = Scratch(links.sparkSession, "cutting")
     ends = distinct_links(links).select("link_id", F.least("start_node", "end_node").alias("u"), F.greatest("start_node", "end_node").alias("v"))
     ends = ends.where("u <> v").groupBy("u", "v").agg(F.min("link_id").alias("link_id"), F.count(F.lit(1)).alias("links"))
     ends = scratch.write(ends, "pairs")
     parts = scratch.write(graph.connected_components(None, ends, "u", "v", "node"), "components")
-    reach = Reach(parts, places, **kw)
-    depth = reach.least(both_ways(ends.select("u", "v")), parts.where("node = component_id").select("node", F.lit(0).alias("value")), F.lit(1))
+    nodes = parts.select("node", F.lit(1).cast("long").alias("size"), F.col("node").alias("least"), "component_id")
+    cut, nodes, ends = shrink(nodes, ends, places, **kw)
+    if not ends.isEmpty():
+        cut = cut.unionByName(_cuts_below_trees(scratch, nodes, ends, places, **kw))
+    sizes = parts.groupBy("component_id").agg(F.count(F.lit(1)).alias("nodes"))
+    rest = F.col("nodes") - F.col("below")
+    # the component's smallest node lies on the other side
+    return cut.join(sizes, "component_id").select("link_id", F.least("below", rest).alias("nodes_cut"),
+                                                  F.when(F.col("below") < rest, F.col("smallest")).otherwise(F.col("component_id")).alias("cut_node"))
+
+
+def _cuts_below_trees(scratch: Scratch, nodes: DataFrame, ends: DataFrame, places: DataFrame | None, **kw) -> DataFrame:
+    """The cutting links among ``ends``, as ``shrink`` returns them, for graphs that don't shrink.
+
+    A tree of shortest ways spans each component. Every edge outside the tree puts random numbers on one end and
+    takes them off the other, so those below a link of the tree add up to zero only if no other edge leads
+    out. Chance makes them do so wrongly once in 2^80 links."""
+    reach = Reach(nodes, places, **kw)
+    depth = reach.least(both_ways(ends.select("u", "v")), nodes.where("least = component_id").select("node", F.lit(0).alias("value")), F.lit(1))
     at = lambda end: depth.select(F.col("node").alias(end), F.col("value").alias(f"at_{end}"))
     up = both_ways(ends).join(at("u"), "u").join(at("v"), "v").where("at_v = at_u - 1")
     tree = scratch.write(up.groupBy("u").agg(F.min("v").alias("v")), "tree")
@@ -83,20 +97,16 @@ def cutting_links(links: DataFrame, places: DataFrame | None = None, **kw) -> Da
     signed = others.select(F.inline(F.array(F.struct(F.col("u").alias("node"), F.array(*marks).alias("m")),
                                             F.struct(F.col("v").alias("node"), F.array(*[-m for m in marks]).alias("m")))))
     signed = signed.groupBy("node").agg(*[F.sum(F.col("m")[i]).alias(f"m{i}") for i in range(SIGNATURES)])
-    own = parts.join(signed, "node", "left").select("node", F.array(F.lit(1.0), *[F.coalesce(f"m{i}", F.lit(0)).cast("double") for i in range(SIGNATURES)]).alias("x"))
+    own = nodes.join(signed, "node", "left").select("node", F.array(F.col("size").cast("double"), *[F.coalesce(f"m{i}", F.lit(0)).cast("double") for i in range(SIGNATURES)]).alias("x"))
     below = reach.sums(tree, own, 1 + SIGNATURES)
-    order = scratch.write(dense_index(parts.select("node"), [F.col("node")], out="value"), "order")
-    smallest = (reach.least(tree, order).select(F.col("node").alias("u"), F.col("value").cast("long").alias("value"))
-                .join(order.withColumnRenamed("node", "smallest"), "value").drop("value"))
-    sizes = parts.groupBy("component_id").agg(F.count(F.lit(1)).alias("nodes"))
+    order = scratch.write(dense_index(nodes.select("node", "least"), [F.col("least")], out="value"), "order")
+    smallest = (reach.least(tree, order.select("node", "value")).select(F.col("node").alias("u"), F.col("value").cast("long").alias("value"))
+                .join(order.select("value", F.col("least").alias("smallest")), "value").drop("value"))
     alone = F.forall(F.slice("x", 2, SIGNATURES), lambda m: m == 0)
     cut = (tree.join(below.where(alone).select(F.col("node").alias("u"), F.col("x")[0].cast("long").alias("below")), "u").join(smallest, "u")
-           .join(parts.withColumnRenamed("node", "u"), "u").join(sizes, "component_id"))
-    # the tree's root is the component's smallest node, so it lies on the other side
-    smaller = F.col("below") < F.col("nodes") - F.col("below")
-    cut = cut.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"), F.least("below", F.col("nodes") - F.col("below")).alias("nodes_cut"),
-                     F.when(smaller, F.col("smallest")).otherwise(F.col("component_id")).alias("cut_node"))
-    return ends.where("links = 1").join(cut, ["u", "v"]).select("link_id", "nodes_cut", "cut_node")
+           .join(nodes.select(F.col("node").alias("u"), "component_id"), "u"))
+    cut = cut.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"), "component_id", "below", "smallest")
+    return ends.where("links = 1").join(cut, ["u", "v"]).select("link_id", "component_id", "below", "smallest")
 
 
 def critical_links(spark: SparkSession, root: str) -> DataFrame:

@@ -140,3 +140,17 @@ def test_searches_use_few_blocks(spark):
     from linkflow.operators.reach import Reach
 
     assert Reach(spark.range(5_000).toDF("node")).blocks.select("block").distinct().count() == 1
+
+
+def test_cuts_of_a_large_network_need_no_search_across_it(spark, monkeypatch):
+    """A street grid in many blocks, with dead ends: its links are settled while it shrinks."""
+    monkeypatch.setattr(RE, "Reach", None)
+    wide = 40
+    pairs = {f"{n}-{m}": (n, m) for n in range(wide * wide) for m in (n + 1, n + wide) if m < wide * wide and (m % wide or m == n + wide)}
+    pairs |= {f"end{n}": (n, 10_000 + n) for n in range(0, wide * wide, 97)} | {f"far{n}": (10_000 + n, 20_000 - n) for n in range(0, wide * wide, 194)}
+    links = spark.createDataFrame([(i, a, b) for i, (a, b) in pairs.items()], "link_id string, start_node long, end_node long")
+    places = spark.createDataFrame([(n, 1000.0 * (n % wide), 1000.0 * (n // wide)) for n in range(wide * wide)], "node long, x double, y double")
+    cuts = {r["link_id"]: (r["nodes_cut"], r["cut_node"]) for r in RE.cutting_links(links, places, block_nodes=200).collect()}
+    ends = {f"end{n}": (2 - n // 97 % 2, 10_000 + n) for n in range(0, wide * wide, 97)}
+    ends |= {f"far{n}": (1, 20_000 - n) for n in range(0, wide * wide, 194)}
+    assert cuts == ends
