@@ -67,6 +67,15 @@ def test_factor_smooth_equals_a_dense_fit_and_shrinks_small_levels(spark):
     assert fit.converged and fit.term_edf["fs(x,level)"] < 7
 
 
+def test_columns_made_in_python_are_made_once(spark, monkeypatch):
+    plans, write = [], M.Scratch.write
+    monkeypatch.setattr(M.Scratch, "write", lambda self, df, *name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(self, df, *name))
+    df = spark.createDataFrame([(i / 50, "ab"[i % 2], i % 7 / 1.0) for i in range(50)] + [(None, "a", 1.0), (0.5, None, 1.0), (0.5, "a", None)], "x double, level string, y double")
+    fit = M.fit(df, "y", [M.intercept(), S.factor_smooth(S.Margin("x", 0.0, 1.0, 6), "level", list("ab"))], family="gaussian")
+    assert fit.nobs == 50
+    assert [p.count("ArrowEvalPython") for p in plans] == [1]
+
+
 @pytest.mark.parametrize("seed", [5, 6])
 def test_chosen_weights_are_no_worse_than_a_fine_grid(seed):
     rng = np.random.default_rng(seed)
