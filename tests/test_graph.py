@@ -77,6 +77,23 @@ def test_betweenness_random_graph(spark, block_nodes, lanes):
         assert math.isclose(got[k], want[k], rel_tol=1e-9, abs_tol=1e-9), k
 
 
+def test_betweenness_of_long_paths_needs_no_more_rounds(spark):
+    edges = [(f"e{i}", i, i + 1, 1.0) for i in range(9)] + [("back", 9, 0, 1.0), ("twin", 4, 5, 1.0)]
+    got, want = _run(spark, edges, block_nodes=3, max_rounds=1), brute_betweenness(edges)
+    assert got == pytest.approx(want)
+
+
+def test_betweenness_with_more_borders_than_a_task_holds(spark):
+    edges = [("a", 1, 2, 1.0), ("b", 2, 3, 1.0), ("c", 1, 4, 1.0), ("d", 4, 3, 1.0), ("e", 3, 1, 2.0)]
+    assert _run(spark, edges, block_nodes=2, most_borders=0) == pytest.approx(brute_betweenness(edges))
+
+
+def test_betweenness_from_every_node_as_a_source(spark):
+    edges = [("a", 1, 2, 1.0), ("b", 2, 3, 1.0), ("c", 1, 4, 1.0), ("d", 4, 3, 1.0), ("e", 3, 1, 2.0)]
+    sources = spark.createDataFrame([(n,) for n in (1, 2, 3, 4)], "node long")
+    assert _run(spark, edges, sources=sources, block_nodes=2) == pytest.approx(brute_betweenness(edges))
+
+
 def test_betweenness_rejects_bad_weights(spark):
     edges = [("a", 1, 2, 1.0), ("b", 2, 3, None), ("c", 2, 3, 0.0), ("d", 3, 1, 1.0)]
     got = _run(spark, edges)
