@@ -7,10 +7,12 @@ import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 
 from linkflow.operators import betweenness as BC
 from linkflow.operators import graph as GR
+from linkflow.operators.shortcuts import Part, Removal
 
 
 def brute_betweenness(edges):
@@ -94,6 +96,33 @@ def test_betweenness_from_every_node_as_a_source(spark):
     assert _run(spark, edges, sources=sources, block_nodes=2) == pytest.approx(brute_betweenness(edges))
 
 
+@pytest.mark.parametrize("lengths", [[1.0], [1.0, 1.37, 2.11, 3.03]], ids=["many ties", "few ties"])
+def test_paths_from_outside_a_part_agree_with_the_search_that_counts_all_paths(lengths):
+    rnd = random.Random(11)
+    arcs = [(a, b, rnd.choice(lengths)) for a, b in itertools.permutations(range(30), 2) if rnd.random() < 0.12 and b != 3]
+    a, b, x = (np.array(c) for c in zip(*arcs))
+    removal = Removal(np.arange(30), 24, a, b, x, np.ones(len(x)), 1e-10)
+    a, b, x, n = removal.arcs()
+    inside = np.minimum(a, b) < 24
+    one, two = (Part(30, 24, a[inside], b[inside], x[inside], n[inside], 1e-10) for _ in range(2))
+    far, ways, ends = np.array([[rnd.choice([5.0, 6.0, 7.5, math.inf]) for _ in range(9)] for _ in range(6)]), np.ones((6, 9)), np.arange(20)
+    ways[np.isinf(far)] = 0
+    found, y = one.enter(far, ways), np.zeros((30, 9))
+    y[ends] = found[1][ends] > 0
+    assert two.cross(far, ways, ends) == pytest.approx(one.trace(found, y))
+    assert two.flow == pytest.approx(one.flow) and one.flow.any()
+
+
+def test_nodes_removed_together_share_their_neighbours():
+    pairs = [(a, b) for a, b in itertools.permutations(range(12), 2) if abs(a - b) in (1, 4)]
+    a, b = np.array(pairs).T
+    removal = Removal(np.arange(12), 12, a, b, np.ones(len(a)), np.ones(len(a)), 1e-10)
+    fronts = removal.fronts()
+    assert len(fronts) < 12 and sum(own for _, own in fronts) == 12
+    for nodes, own in fronts:
+        assert all(removal.above[nodes[i]].tolist() == nodes[i + 1:].tolist() for i in range(own))
+
+
 def test_betweenness_rejects_bad_weights(spark):
     edges = [("a", 1, 2, 1.0), ("b", 2, 3, None), ("c", 2, 3, 0.0), ("d", 3, 1, 1.0)]
     got = _run(spark, edges)
